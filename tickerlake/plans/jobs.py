@@ -9,9 +9,11 @@ write tables keep them under :func:`tickerlake.session.job_root`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import marts, positions
+from tickerlake.operators import marts, monitors, positions
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.session import table_path
 from tickerlake.sources import feeds
@@ -88,3 +90,65 @@ def fct_daily_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_user_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fct_user_pnl(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+
+
+# -- monitors -------------------------------------------------------------------
+
+# Day the freshness monitors measure age against: the first business day after
+# the feeds end. The monitors themselves take any date (today by default).
+FRESHNESS_AS_OF = dt.date(2025, 1, 3)
+
+
+def _portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.fct_daily_portfolio_value(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.latest_snapshot(_portfolio_value(spark, data_dir))
+
+
+def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.top_users(_portfolio_value(spark, data_dir))
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, trades = staged_prices(spark, data_dir), staged_trades(spark, data_dir)
+    return monitors.row_counts({
+        "stg_stock_prices": prices,
+        "stg_portfolio_transactions": trades,
+        "dim_users": marts.dim_users(trades),
+        "dim_stocks": marts.dim_stocks(prices),
+        "fct_daily_portfolio_value": marts.fct_daily_portfolio_value(trades, prices),
+    })
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.data_freshness(staged_prices(spark, data_dir), FRESHNESS_AS_OF)
+
+
+def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.missing_tickers(staged_prices(spark, data_dir), watchlist(spark, data_dir))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.price_anomalies(staged_prices(spark, data_dir))
+
+
+def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.daily_completeness(staged_prices(spark, data_dir), watchlist(spark, data_dir))
+
+
+def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.transaction_summary(staged_trades(spark, data_dir))
+
+
+def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.distinct_tickers(staged_prices(spark, data_dir))
+
+
+def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.duplicate_bar_keys(staged_prices(spark, data_dir))
+
+
+def duplicate_trade_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.duplicate_trade_keys(staged_trades(spark, data_dir))
