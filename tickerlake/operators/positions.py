@@ -51,12 +51,29 @@ def _side_value(side: str) -> Column:
     return F.when(F.col("transaction_type") == side, v).otherwise(F.lit(0).cast(schemas.STAGED_MONEY))
 
 
-def _combine(opening: Column, intraday: Column) -> Column:
+def combine(opening: Column, intraday: Column) -> Column:
     """Opening balance plus the day's running part; NULL only when both are."""
     return F.when(opening.isNull() & intraday.isNull(), F.lit(None)).otherwise(
         F.coalesce(opening, F.lit(0)) + F.coalesce(intraday, F.lit(0)))
 
 
+def day_openings(rows: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:
+    """Per ``(entity..., day)``: each measure's sum over the entity's earlier
+    days (``_open_<m>``, NULL on its first day). Windowed at day level only."""
+    grain = entity + [day]
+    day_level = rows.groupBy(*grain).agg(*[F.sum(m).alias(f"_day_{m}") for m in measures])
+    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return day_level.select(
+        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
+
+
+def intraday_sums(grain: list[str], order: list[Column], measures: list[str]) -> list[Column]:
+    """Running sums within one ``grain`` group (``_in_<m>``), rows in ``order``."""
+    upto = Window.partitionBy(*grain).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return [F.sum(m).over(upto).alias(f"_in_{m}") for m in measures]
+
+
 def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
                    measures: list[str]) -> DataFrame:
     """Add ``running_<m>`` for every measure column ``m``: its sum over this row
@@ -65,17 +82,12 @@ def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Colum
     """
     grain = entity + [day]
     rows = df.repartition(*grain)
-    day_level = rows.groupBy(*grain).agg(*[F.sum(m).alias(f"_day_{m}") for m in measures])
-    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    openings = day_level.select(
-        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
-    upto = Window.partitionBy(*grain).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    intraday = rows.select("*", *[F.sum(m).over(upto).alias(f"_in_{m}") for m in measures])
+    openings = day_openings(rows, entity, day, measures)
+    intraday = rows.select("*", *intraday_sums(grain, order, measures))
     out = intraday.join(openings, grain, "inner")
     return out.select(
         *df.columns,
-        *[_combine(F.col(f"_open_{m}"), F.col(f"_in_{m}")).alias(f"running_{m}") for m in measures])
+        *[combine(F.col(f"_open_{m}"), F.col(f"_in_{m}")).alias(f"running_{m}") for m in measures])
 
 
 def day_end_totals(df: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:

@@ -13,9 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators import marts, monitors, positions
+from tickerlake.operators import marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
-from tickerlake.session import table_path
+from tickerlake.session import job_root, table_path
 from tickerlake.sources import feeds
 
 
@@ -152,3 +152,98 @@ def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trade_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.duplicate_trade_keys(staged_trades(spark, data_dir))
+
+
+# -- quality ----------------------------------------------------------------------
+
+def _feed_paths(data_dir: str) -> tuple[str, str]:
+    return table_path(data_dir, "price_bars"), table_path(data_dir, "trade_ledger")
+
+
+def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, trades = _feed_paths(data_dir)
+    return quality.validate_inputs(spark, prices, trades, watchlist(spark, data_dir))
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the inputs, save every result as a timestamped JSON report, and
+    return the per-suite summary (the job's verdict is its 'overall' row)."""
+    results = validate_inputs(spark, data_dir)
+    quality.save_report(results, f"{job_root(spark, 'validation_report')}/reports")
+    return quality.validation_summary(results)
+
+
+def _model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    prices, trades = staged_prices(spark, data_dir), staged_trades(spark, data_dir)
+    return {
+        "stg_stock_prices": prices,
+        "stg_portfolio_transactions": trades,
+        "dim_users": marts.dim_users(trades),
+        "dim_stocks": marts.dim_stocks(prices),
+        "fct_daily_portfolio_value": marts.fct_daily_portfolio_value(trades, prices),
+        "fct_user_pnl": marts.fct_user_pnl(trades, prices),
+    }
+
+
+def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.test_models(_model_tables(spark, data_dir), watchlist(spark, data_dir))
+
+
+test_models.__test__ = False
+
+
+def assert_high_gte_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.assert_high_gte_low(staged_prices(spark, data_dir))
+
+
+def assert_prices_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.assert_prices_positive(staged_prices(spark, data_dir))
+
+
+def assert_no_negative_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.assert_no_negative_portfolio_value(_portfolio_value(spark, data_dir))
+
+
+def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices, trades = _feed_paths(data_dir)
+    return quality.ingest_gate(feeds.read_price_feed(spark, prices), feeds.read_trade_feed(spark, trades))
+
+
+def profile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_prices(feeds.read_price_feed(spark, _feed_paths(data_dir)[0]))
+
+
+def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_transactions(feeds.read_trade_feed(spark, _feed_paths(data_dir)[1]))
+
+
+def approx_profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_transactions(feeds.read_trade_feed(spark, _feed_paths(data_dir)[1]),
+                                        distinct=quality.estimated_distinct)
+
+
+def approx_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dim_users(staged_trades(spark, data_dir),
+                           distinct_tickers=quality.estimated_distinct("ticker"))
+
+
+# -- signals ------------------------------------------------------------------------
+
+def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.moving_average(staged_prices(spark, data_dir))
+
+
+def ma_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.ma_signal(staged_prices(spark, data_dir))
+
+
+def recent_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.recent_trading_days(staged_prices(spark, data_dir))
+
+
+def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.cash_ledger(staged_trades(spark, data_dir))
+
+
+def trade_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.trade_rule_audit(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
