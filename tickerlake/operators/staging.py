@@ -12,13 +12,14 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 
 
-def stage_prices(raw: DataFrame) -> DataFrame:
+def stage_prices(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Staged daily bars from raw price rows.
 
     Keeps rows with a date, a ticker and a close above 0. ``daily_range`` is
     high minus low; ``daily_return_pct`` is the intraday return
     ``(close - open) / open * 100`` rounded to 4 places, NULL when open is NULL
-    or 0. All arithmetic is decimal, so the rounding is exact.
+    or 0. All arithmetic is decimal, so the rounding is exact. Columns named
+    in ``carry`` are passed through after the staged ones.
     """
     o, c = F.col("open"), F.col("close")
     # decimal(25,12) / decimal(10,2) is decimal(38,23): 23 places, far past 4.
@@ -34,15 +35,17 @@ def stage_prices(raw: DataFrame) -> DataFrame:
         "volume",
         (F.col("high") - F.col("low")).cast(T.DecimalType(12, 4)).alias("daily_range"),
         F.round(ret, 4).cast(schemas.STAGED_MONEY).alias("daily_return_pct"),
+        *carry,
     )
 
 
-def stage_trades(raw: DataFrame) -> DataFrame:
+def stage_trades(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Staged trades from raw trade rows.
 
     Keeps rows with a date, user and ticker whose shares and price are above
     0. ``cash_impact`` is minus the value for exactly 'BUY', plus the value for
-    exactly 'SELL', and NULL for any other action text.
+    exactly 'SELL', and NULL for any other action text. Columns named in
+    ``carry`` are passed through after the staged ones.
     """
     action, value = F.col("action"), F.col("value").cast(schemas.STAGED_MONEY)
     keep = (F.col("date").isNotNull() & F.col("user_id").isNotNull() & F.col("ticker").isNotNull()
@@ -56,6 +59,7 @@ def stage_trades(raw: DataFrame) -> DataFrame:
         F.col("price").cast(schemas.STAGED_MONEY).alias("price_per_share"),
         value.alias("trade_value"),
         F.when(action == "BUY", -value).when(action == "SELL", value).alias("cash_impact"),
+        *carry,
     )
 
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerlake.operators import marts, monitors, positions, quality, signals
+from tickerlake.operators import incremental, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.session import job_root, table_path
-from tickerlake.sources import feeds
+from tickerlake import schemas
+from tickerlake.sources import feeds, files, messages
 
 
 # -- inputs -----------------------------------------------------------------
@@ -247,3 +249,167 @@ def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.trade_rule_audit(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+
+
+# -- loads, messages and files ---------------------------------------------------------
+
+def _loads(spark: SparkSession, data_dir: str, job: str) -> dict[str, feeds.LoadResult]:
+    root = job_root(spark, job)
+    prices, trades = _feed_paths(data_dir)
+    return {
+        "stock_prices": feeds.load_prices(spark, prices, f"{root}/raw/stock_prices",
+                                          f"{root}/rejects/stock_prices"),
+        "portfolio_transactions": feeds.load_trades(spark, trades, f"{root}/raw/portfolio_transactions",
+                                                    f"{root}/rejects/portfolio_transactions"),
+    }
+
+
+def load_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-refresh load of the bar feed; returns the stored raw price table."""
+    root = job_root(spark, "load_price_bars")
+    return feeds.load_prices(spark, _feed_paths(data_dir)[0], f"{root}/raw/stock_prices",
+                             f"{root}/rejects/stock_prices").table
+
+
+def load_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-refresh load of the trade feed; returns the stored raw trade table."""
+    root = job_root(spark, "load_trade_ledger")
+    return feeds.load_trades(spark, _feed_paths(data_dir)[1], f"{root}/raw/portfolio_transactions",
+                             f"{root}/rejects/portfolio_transactions").table
+
+
+def load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds and report rows offered against rows stored."""
+    return feeds.reconcile(_loads(spark, data_dir, "load_reconcile"))
+
+
+def _messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return feeds.read_messages(spark, table_path(data_dir, name))
+
+
+def decode_bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.decode(_messages(spark, data_dir, "bar_messages"), messages.PRICES).rows
+
+
+def decode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.decode(_messages(spark, data_dir, "trade_messages"), messages.TRADES).rows
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars = messages.decode(_messages(spark, data_dir, "bar_messages"), messages.PRICES).rejects
+    trades = messages.decode(_messages(spark, data_dir, "trade_messages"), messages.TRADES).rejects
+    return bars.unionByName(trades)
+
+
+def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the conformed batch rows as topic messages, write each feed's
+    messages to its folder, and return what was written."""
+    root = job_root(spark, "publish_messages")
+    out = None
+    for feed, rows in ((messages.PRICES, loaded_prices(spark, data_dir)),
+                       (messages.TRADES, loaded_trades(spark, data_dir))):
+        path = f"{root}/topics/{feed.name}"
+        messages.write_messages(messages.encode(rows, feed), path)
+        back = spark.read.text(path).select(F.lit(feed.name).alias("feed"), "value")
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
+EXPORT_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume",
+                  "user_id", "shares", "price", "action", "value"]
+
+
+def export_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both conformed feeds as headed CSV folders and read them back."""
+    root = job_root(spark, "export_feed_csv")
+    out = None
+    for feed, rows, schema in (("prices", loaded_prices(spark, data_dir), schemas.RAW_PRICES),
+                               ("trades", loaded_trades(spark, data_dir), schemas.RAW_TRADES)):
+        path = f"{root}/{feed}_csv"
+        files.write_csv(rows.drop("_loaded_at"), path)
+        back = files.read_csv(spark, path, schema)
+        shaped = back.select(F.lit(feed).alias("feed"), *[
+            (F.col(c) if c in back.columns else F.lit(None).cast(_export_type(c))).alias(c)
+            for c in EXPORT_COLUMNS])
+        out = shaped if out is None else out.unionByName(shaped)
+    return out
+
+
+def _export_type(column: str):
+    for schema in (schemas.RAW_PRICES, schemas.RAW_TRADES):
+        if column in schema.fieldNames():
+            return schema[column].dataType
+    raise KeyError(column)
+
+
+# -- incremental staging ------------------------------------------------------------------
+
+# Load time that splits the feeds into an older table and a newer batch in the
+# merge jobs below.
+MERGE_CUTOFF = "2024-10-01 00:00:00"
+
+
+def _run_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("_run", incremental.utc_day(F.col("_loaded_at")))
+
+
+def replayed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged price table after every nightly incremental run, in order."""
+    staged = stage_prices(_run_day(loaded_prices(spark, data_dir)), carry=("_run",))
+    return incremental.replay_runs(staged, "_run", "price_date")
+
+
+def replayed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = stage_trades(_run_day(loaded_trades(spark, data_dir)), carry=("_run",))
+    return incremental.replay_runs(staged, "_run", "transaction_date")
+
+
+def stage_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the nightly incremental runs of the staged price table, store
+    the result month-partitioned, and return it."""
+    path = f"{job_root(spark, 'stage_prices_incremental')}/staging/stg_stock_prices"
+    incremental.write_staged(replayed_prices(spark, data_dir), path, "price_date")
+    return incremental.read_staged(spark, path, schemas.STAGED_PRICES)
+
+
+def stage_trades_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{job_root(spark, 'stage_trades_incremental')}/staging/stg_portfolio_transactions"
+    incremental.write_staged(replayed_trades(spark, data_dir), path, "transaction_date")
+    return incremental.read_staged(spark, path, schemas.STAGED_TRADES)
+
+
+def incremental_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.incremental_gap(staged_prices(spark, data_dir), replayed_prices(spark, data_dir))
+
+
+def _split_at_cutoff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    loaded = loaded_prices(spark, data_dir)
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    return loaded.where(F.col("_loaded_at") < cutoff), loaded.where(F.col("_loaded_at") >= cutoff)
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded after the cutoff that an incremental run would take."""
+    older, newer = _split_at_cutoff(spark, data_dir)
+    return incremental.high_water_mark(newer, stage_prices(older), "date", "price_date")
+
+
+def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged prices loaded before the cutoff, merge the later ones
+    by (price_date, ticker) rewriting only the touched months, return the table."""
+    older, newer = _split_at_cutoff(spark, data_dir)
+    path = f"{job_root(spark, 'keyed_upsert')}/staging/stg_stock_prices"
+    incremental.write_staged(stage_prices(older), path, "price_date")
+    incremental.upsert_table(spark, path, stage_prices(newer), schemas.PRICE_KEYS, "price_date")
+    return incremental.read_staged(spark, path, schemas.STAGED_PRICES)
+
+
+def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a later staged batch without ``volume`` into an older table
+    without ``daily_range``; the table takes the batch's columns."""
+    older, newer = _split_at_cutoff(spark, data_dir)
+    target = stage_prices(older).drop("daily_range")
+    batch = stage_prices(newer).drop("volume")
+    path = f"{job_root(spark, 'schema_sync')}/staging/stg_stock_prices"
+    incremental.write_staged(incremental.schema_sync(target, batch, schemas.PRICE_KEYS), path, "price_date")
+    return incremental.read_staged(spark, path, batch.schema)
