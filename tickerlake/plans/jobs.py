@@ -10,15 +10,20 @@ write tables keep them under :func:`tickerlake.session.job_root`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import incremental, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
+from tickerlake.plans import batch
+from tickerlake.plans.warehouse import Warehouse
 from tickerlake.session import job_root, table_path
 from tickerlake import schemas
 from tickerlake.sources import feeds, files, messages
+from tickerlake.streaming import ingest as stream_ingest
+from tickerlake.streaming import monitors as stream_monitors
 
 
 # -- inputs -----------------------------------------------------------------
@@ -413,3 +418,147 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_root(spark, 'schema_sync')}/staging/stg_stock_prices"
     incremental.write_staged(incremental.schema_sync(target, batch, schemas.PRICE_KEYS), path, "price_date")
     return incremental.read_staged(spark, path, batch.schema)
+
+
+# -- whole jobs -------------------------------------------------------------------------------
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild staging and the four marts from the batch feeds; row counts per model."""
+    wh = Warehouse(spark, job_root(spark, "build_marts"))
+    return batch.build_marts(wh, loaded_prices(spark, data_dir).drop("_loaded_at"),
+                             loaded_trades(spark, data_dir).drop("_loaded_at"))
+
+
+def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly batch with default settings; one status row per step."""
+    wh = Warehouse(spark, job_root(spark, "daily_batch_run"))
+    prices, trades = _feed_paths(data_dir)
+    return batch.daily_batch_run(spark, wh, prices, trades, watchlist(spark, data_dir))
+
+
+def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven monitors over stored staged and mart tables, published together."""
+    wh = Warehouse(spark, job_root(spark, "monitoring_dashboard"))
+    return batch.monitoring_dashboard(wh, staged_prices(spark, data_dir), staged_trades(spark, data_dir),
+                                      watchlist(spark, data_dir), FRESHNESS_AS_OF)
+
+
+# -- streams ------------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, data_dir: str, feed: messages.Feed,
+                  job: str) -> stream_ingest.FeedPaths:
+    # Checkpoints remember which messages were consumed: each job, input folder
+    # and application gets its own stream folders, and calls within one
+    # application resume where the last one stopped.
+    run = hashlib.sha1(f"{data_dir}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:12]
+    return stream_ingest.FeedPaths(f"{job_root(spark, 'streams')}/{job}/{run}/{feed.name}")
+
+
+_TOPICS = {"prices": "bar_messages", "trades": "trade_messages"}
+
+
+def _consume(spark: SparkSession, data_dir: str, feed: messages.Feed, job: str) -> stream_ingest.FeedPaths:
+    """Run one feed's consumer until it has taken every pending message."""
+    paths = _stream_paths(spark, data_dir, feed, job)
+    source = stream_ingest.message_stream(spark, table_path(data_dir, _TOPICS[feed.name]))
+    stream_ingest.drain(stream_ingest.start_ingest(source, feed, paths))
+    return paths
+
+
+def _consume_and_stage(spark: SparkSession, data_dir: str, feed: messages.Feed,
+                       job: str) -> stream_ingest.FeedPaths:
+    paths = _consume(spark, data_dir, feed, job)
+    stream_ingest.drain([stream_ingest.start_staging(spark, feed, paths)])
+    return paths
+
+
+def ingest_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the bar topic into the raw stream price table; return the table."""
+    paths = _consume(spark, data_dir, messages.PRICES, "ingest_bar_stream")
+    return stream_ingest.read_sink(spark, paths.raw, stream_ingest.raw_stream_schema(messages.PRICES))
+
+
+def ingest_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the trade topic into the raw stream trade table; return the table."""
+    paths = _consume(spark, data_dir, messages.TRADES, "ingest_trade_stream")
+    return stream_ingest.read_sink(spark, paths.raw, stream_ingest.raw_stream_schema(messages.TRADES))
+
+
+def stream_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both consumers side by side, drain them, and report what each
+    appended and rejected in this run. One feed failing does not stop the other."""
+    counts = {}
+    running = {}
+    for feed in (messages.PRICES, messages.TRADES):
+        paths = _stream_paths(spark, data_dir, feed, "stream_both_feeds")
+        before = _sink_counts(spark, paths, feed)
+        try:
+            source = stream_ingest.message_stream(spark, table_path(data_dir, _TOPICS[feed.name]))
+            running[feed.name] = (paths, before, stream_ingest.start_ingest(source, feed, paths))
+        except Exception:
+            running[feed.name] = (paths, before, None)
+    for feed in (messages.PRICES, messages.TRADES):
+        paths, before, queries = running[feed.name]
+        if queries is not None:
+            try:
+                stream_ingest.drain(queries)
+            except Exception:
+                pass
+        after = _sink_counts(spark, paths, feed)
+        counts[feed.name] = (after[0] - before[0], after[1] - before[1])
+    rows = [(name, appended, rejected) for name, (appended, rejected) in counts.items()]
+    return spark.createDataFrame(rows, "feed string, rows_appended bigint, rows_rejected bigint")
+
+
+def _sink_counts(spark: SparkSession, paths, feed) -> tuple[int, int]:
+    raw = stream_ingest.read_sink(spark, paths.raw, stream_ingest.raw_stream_schema(feed)).count()
+    rejects = stream_ingest.read_sink(spark, paths.rejects, REJECT_SCHEMA).count()
+    return raw, rejects
+
+
+REJECT_SCHEMA = "feed string, partition int, offset bigint, value string, reason string"
+
+
+def stream_stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consume_and_stage(spark, data_dir, messages.PRICES, "stream_stage_prices")
+    return stream_ingest.read_sink(spark, paths.staged, schemas.STAGED_PRICES)
+
+
+def stream_stage_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consume_and_stage(spark, data_dir, messages.TRADES, "stream_stage_trades")
+    return stream_ingest.read_sink(spark, paths.staged, schemas.STAGED_TRADES)
+
+
+def stream_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consume_and_stage(spark, data_dir, messages.PRICES, "stream_data_freshness")
+    out = f"{paths.root}/monitors/freshness"
+    stream_ingest.drain([stream_monitors.start_freshness(
+        spark, paths.staged, out, paths.checkpoint("freshness"), FRESHNESS_AS_OF)])
+    return spark.read.parquet(out).orderBy("ticker")
+
+
+def stream_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consume_and_stage(spark, data_dir, messages.TRADES, "stream_transaction_summary")
+    out = f"{paths.root}/monitors/transaction_summary"
+    stream_ingest.drain([stream_monitors.start_transaction_summary(
+        spark, paths.staged, out, paths.checkpoint("transaction_summary"))])
+    return spark.read.parquet(out).orderBy(F.col("transaction_type").asc_nulls_last())
+
+
+def stream_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consume_and_stage(spark, data_dir, messages.PRICES, "stream_price_anomalies")
+    out = f"{paths.root}/monitors/price_anomalies"
+    stream_ingest.drain([stream_monitors.start_price_anomalies(
+        spark, paths.staged, out, paths.checkpoint("price_anomalies"))])
+    return stream_monitors.read_price_anomalies(spark, out)
+
+
+def stream_to_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both topics streamed into raw tables and staged; the four marts built
+    from the staged stream tables; returns the profit and loss mart."""
+    price_paths = _consume_and_stage(spark, data_dir, messages.PRICES, "stream_to_pnl")
+    trade_paths = _consume_and_stage(spark, data_dir, messages.TRADES, "stream_to_pnl")
+    prices = stream_ingest.read_sink(spark, price_paths.staged, schemas.STAGED_PRICES)
+    trades = stream_ingest.read_sink(spark, trade_paths.staged, schemas.STAGED_TRADES)
+    wh = Warehouse(spark, f"{price_paths.root.rsplit('/', 1)[0]}/warehouse")
+    return batch.build_marts_from(wh, prices, trades)["fct_user_pnl"]
