@@ -4,16 +4,17 @@ A running sum over one account's whole history is a prefix sum, and a naive
 window partitioned by ``(user_id, ticker)`` puts a hot account's whole history
 in one task. Here every running total is split in two levels instead:
 
-1. **Between days.** Trades are summed per ``(entity..., day)``; a window over
-   those day totals gives each day's opening balance. A partition of that
-   window holds one row per trading day, so its size is bounded by the length
-   of the calendar, not by how active the account is.
-2. **Within a day.** A window partitioned by ``(entity..., day)`` adds the
-   day's own trades in trade order.
-
-The trades are shuffled once, on their ``(entity..., day)`` grain; the day
-totals come from that same exchange, and only the small day-level table is
-shuffled again for the between-day window and the join back.
+1. **Between days.** Trades are summed per ``(entity..., day)`` by a hash
+   aggregation that combines map-side before its shuffle; a window over those
+   day totals gives each day's opening balance. A partition of that window
+   holds one row per trading day, so its size is bounded by the length of the
+   calendar, not by how active the account is.
+2. **Within a day.** The trades are shuffled once on ``(entity..., day)`` and
+   a window partitioned the same way adds the day's own trades in trade
+   order; the opening balances are joined back on the same key (broadcast by
+   adaptive execution when the day-level table turns out small).
+
+Only one exchange carries every trade row; the others carry day totals.
 
 Trade order within one user and ticker is fixed (the source orders by date
 alone): date; then type 'BUY', 'SELL', other texts, NULL; then shares,
@@ -81,9 +82,8 @@ def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Colum
     ``order``. A sum over only NULLs is NULL, as in SQL.
     """
     grain = entity + [day]
-    rows = df.repartition(*grain)
-    openings = day_openings(rows, entity, day, measures)
-    intraday = rows.select("*", *intraday_sums(grain, order, measures))
+    openings = day_openings(df, entity, day, measures)
+    intraday = df.repartition(*grain).select("*", *intraday_sums(grain, order, measures))
     out = intraday.join(openings, grain, "inner")
     return out.select(
         *df.columns,
