@@ -3,7 +3,7 @@
 CSV is the hand-off format between steps: written with a header and no row
 index, replacing the previous files, and read back binding columns by header
 name (never by position) before casting to the declared types. Whitespace
-and empty strings survive the round trip; NULL is an empty field.
+and empty strings survive the round trip; NULL is written as a backslash and N.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_TEXT,
     "escape": '"',
+    # NULL is written as \N so that an empty text survives as an empty text.
+    "nullValue": "\\N",
 }
 
 
