@@ -211,3 +211,57 @@ def run_incremental(spark: SparkSession, path: str, staged_batch: DataFrame, key
         _remove(spark, scratch)
         return
     upsert_table(spark, path, fresh, keys, date_col)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the merge jobs, over the bar feed. The cutoff is
+# the load time that splits the feed into an older table and a newer batch.
+
+def _incremental_sql():
+    from tickerlake.operators.staging import STAGED_PRICES_CTE
+
+    cutoff = "TIMESTAMPTZ '2024-10-01 00:00:00+00'"
+    staged_with_load = STAGED_PRICES_CTE.replace(
+        "volume,\n           CAST(high - low", "volume, _loaded_at,\n           CAST(high - low")
+    cols = ("price_date, ticker, open_price, high_price, low_price, close_price, volume, "
+            "daily_range, daily_return_pct")
+    split = "WITH" + staged_with_load + f""",
+older AS (SELECT {cols} FROM stg_prices WHERE _loaded_at < {cutoff}),
+newer AS (SELECT {cols} FROM stg_prices WHERE _loaded_at >= {cutoff})"""
+    upsert = split + f"""
+SELECT o.* FROM older o
+WHERE NOT EXISTS (SELECT 1 FROM newer n WHERE n.price_date = o.price_date AND n.ticker = o.ticker)
+UNION ALL SELECT * FROM newer"""
+    sync_cols = ("price_date, ticker, open_price, high_price, low_price, close_price, daily_range, "
+                 "daily_return_pct")
+    sync = split + f"""
+SELECT price_date, ticker, open_price, high_price, low_price, close_price,
+       CAST(NULL AS DECIMAL(12,4)) AS daily_range, daily_return_pct
+FROM older o
+WHERE NOT EXISTS (SELECT 1 FROM newer n WHERE n.price_date = o.price_date AND n.ticker = o.ticker)
+UNION ALL SELECT {sync_cols} FROM newer"""
+    mark = "WITH" + staged_with_load.replace("stg_prices AS", "stg_all AS", 1) + f""",
+older AS (SELECT * FROM stg_all WHERE _loaded_at < {cutoff})
+SELECT * FROM raw_prices
+WHERE _loaded_at >= {cutoff} AND date IS NOT NULL
+  AND (CAST(date AS DATE) > (SELECT max(price_date) FROM older)
+       OR (SELECT max(price_date) FROM older) IS NULL)"""
+    runs = "WITH" + staged_with_load + f""",
+runs AS (
+    SELECT run, max(max_date) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM (SELECT CAST(timezone('UTC', _loaded_at) AS DATE) AS run, max(price_date) AS max_date
+          FROM stg_prices GROUP BY 1)
+),
+replayed AS (
+    SELECT {', '.join('s.' + c.strip() for c in cols.split(','))}
+    FROM stg_prices s JOIN runs r ON CAST(timezone('UTC', s._loaded_at) AS DATE) = r.run
+    WHERE r.mark IS NULL OR s.price_date > r.mark
+)"""
+    replay = runs + "\nSELECT * FROM replayed"
+    gap = runs + f"""
+SELECT {cols} FROM stg_prices EXCEPT ALL SELECT * FROM replayed"""
+    return upsert, sync, mark, replay, gap
+
+
+(KEYED_UPSERT_SQL, SCHEMA_SYNC_SQL, HIGH_WATER_MARK_SQL, REPLAYED_PRICES_SQL,
+ INCREMENTAL_GAP_SQL) = _incremental_sql()

@@ -225,3 +225,24 @@ marked AS (
            CAST(round(b.cumulative_shares * p.close_price, 2) AS DECIMAL(38,2)) AS position_value
     FROM book b JOIN stg_prices p ON b.ticker = p.ticker AND b.transaction_date = p.price_date
 )"""
+
+
+def _position_sql():
+    from tickerlake.operators.staging import STAGED_PRICES_CTE, STAGED_TRADES_CTE
+
+    head = "WITH" + STAGED_TRADES_CTE + RUNNING_BOOK_CTE
+    running = head + """
+SELECT user_id, ticker, transaction_date, transaction_type, shares_traded, price_per_share,
+       trade_value, cumulative_shares FROM book"""
+    flows = head + """
+SELECT user_id, ticker, transaction_date, transaction_type, shares_traded, price_per_share,
+       trade_value, cumulative_cost_basis, cumulative_sell_proceeds FROM book"""
+    eod = "WITH" + STAGED_TRADES_CTE + END_OF_DAY_CTE + """
+SELECT user_id, ticker, transaction_date, cumulative_shares, cumulative_cost_basis,
+       cumulative_sell_proceeds, CAST(trade_count AS BIGINT) AS trade_count FROM eod"""
+    marked = "WITH" + STAGED_PRICES_CTE + "," + STAGED_TRADES_CTE + RUNNING_BOOK_CTE + MARK_TO_CLOSE_CTE + """
+SELECT * FROM marked"""
+    return running, flows, eod, marked
+
+
+RUNNING_POSITION_SQL, RUNNING_CASH_FLOWS_SQL, END_OF_DAY_POSITION_SQL, MARK_TO_CLOSE_SQL = _position_sql()

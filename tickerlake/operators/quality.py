@@ -409,3 +409,64 @@ SKETCH_LG_K = 14
 def estimated_distinct(column: str) -> Column:
     """Estimated count of distinct non-NULL values (HLL sketch, mergeable)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the row assertions, the gate and the trade profile.
+
+def _quality_sql():
+    from tickerlake.operators import positions
+    from tickerlake.operators.staging import STAGED_PRICES_CTE, STAGED_TRADES_CTE
+
+    high_low = "WITH" + STAGED_PRICES_CTE + "\nSELECT * FROM stg_prices WHERE high_price < low_price"
+    positive = "WITH" + STAGED_PRICES_CTE + """
+SELECT * FROM stg_prices
+WHERE coalesce(open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0, false)"""
+    negative = ("WITH" + STAGED_PRICES_CTE + "," + STAGED_TRADES_CTE + positions.RUNNING_BOOK_CTE
+                + positions.MARK_TO_CLOSE_CTE + """,
+fdpv AS (
+    SELECT user_id, value_date, CAST(round(sum(position_value), 2) AS DECIMAL(38,2)) AS total_portfolio_value,
+           CAST(count(DISTINCT ticker) AS BIGINT) AS stocks_held
+    FROM marked WHERE cumulative_shares > 0 GROUP BY user_id, value_date
+)
+SELECT * FROM fdpv WHERE total_portfolio_value < 0""")
+    # DuckDB folds isnan() on a Parquet column to false from the file's
+    # statistics, so NaN is recognised by its text instead.
+    def nan(c):
+        return f"lower(CAST({c} AS VARCHAR)) LIKE '%nan%'"
+
+    miss = "(CASE WHEN {c} IS NULL{nan} THEN 1 ELSE 0 END)"
+
+    def cells(cols, doubles):
+        return " + ".join(miss.format(c=c, nan=f" OR {nan(c)}" if c in doubles else "") for c in cols)
+
+    price_cells = cells(FEED_PRICE_COLUMNS, {"open", "high", "low", "close"})
+    trade_cells = cells(FEED_TRADE_COLUMNS, {"shares", "price", "value"})
+    nan_close, nan_shares, nan_price = nan("close"), nan("shares"), nan("price")
+    gate = f"""
+SELECT 'prices' AS feed, CAST(coalesce(sum({price_cells}), 0) AS BIGINT) AS null_cells,
+       CAST(count(*) FILTER (WHERE close IS NULL OR {nan_close} OR close <= 0) AS BIGINT) AS bad_rows,
+       coalesce(sum({price_cells}), 0) = 0
+         AND count(*) FILTER (WHERE close IS NULL OR {nan_close} OR close <= 0) = 0 AS passed
+FROM price_bars
+UNION ALL
+SELECT 'trades', CAST(coalesce(sum({trade_cells}), 0) AS BIGINT),
+       CAST(count(*) FILTER (WHERE action IS NULL OR action NOT IN ('BUY', 'SELL')
+            OR shares IS NULL OR {nan_shares} OR shares <= 0 OR price IS NULL OR {nan_price} OR price <= 0) AS BIGINT),
+       coalesce(sum({trade_cells}), 0) = 0 AND count(*) FILTER (WHERE action IS NULL OR action NOT IN ('BUY', 'SELL')
+            OR shares IS NULL OR {nan_shares} OR shares <= 0 OR price IS NULL OR {nan_price} OR price <= 0) = 0
+FROM trade_ledger"""
+    profile = f"""
+SELECT CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE action = 'BUY') AS BIGINT) AS buys,
+       CAST(count(*) FILTER (WHERE action = 'SELL') AS BIGINT) AS sells,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users,
+       CAST(count(DISTINCT ticker) AS BIGINT) AS unique_tickers,
+       min(date) AS first_date, max(date) AS last_date,
+       CAST(coalesce(sum({trade_cells}), 0) AS BIGINT) AS null_cells
+FROM trade_ledger"""
+    return high_low, positive, negative, gate, profile
+
+
+(HIGH_BELOW_LOW_SQL, NON_POSITIVE_PRICES_SQL, NEGATIVE_PORTFOLIO_VALUE_SQL, INGEST_GATE_SQL,
+ TRADE_PROFILE_SQL) = _quality_sql()
