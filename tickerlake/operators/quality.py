@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from tickerlake.operators.common import small_side
 
 SUITE_OUTPUT = "suite string, check string, column string, unexpected_count bigint, success boolean"
-TEST_OUTPUT = "model string, test string, column string, failures bigint, success boolean"
 
 
 @dataclass

@@ -11,10 +11,6 @@ from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans.warehouse import MARTS, RAW, STAGING, Warehouse
 from tickerlake.sources import feeds
 
-MODELS = ["stg_stock_prices", "stg_portfolio_transactions", "dim_stocks", "dim_users",
-          "fct_daily_portfolio_value", "fct_user_pnl"]
-
-
 def build_marts_from(wh: Warehouse, prices: DataFrame, trades: DataFrame) -> dict[str, DataFrame]:
     """Build the four marts from staged tables and store each in the mart layer.
 
@@ -48,8 +44,8 @@ def monitoring_dashboard(wh: Warehouse, prices: DataFrame, trades: DataFrame, ex
                          as_of=None) -> DataFrame:
     """Run the seven health monitors over stored staged and mart tables and
     publish them together: each monitor's rows are stored under
-    ``monitoring/<name>`` and returned as ``(monitor, row_number, result)``
-    with the row as JSON."""
+    ``monitoring/<name>`` and returned as ``(monitor, result)`` with the row
+    as JSON."""
     staged_p = wh.materialize_staged(prices, "stg_stock_prices", "price_date")
     staged_t = wh.materialize_staged(trades, "stg_portfolio_transactions", "transaction_date")
     built = build_marts_from(wh, staged_p, staged_t)

@@ -53,9 +53,6 @@ TRADES = Feed(
     money=(("price", 10, 2), ("value", 15, 2)),
 )
 
-FEEDS = {"prices": PRICES, "trades": TRADES}
-
-
 @dataclass
 class Decoded:
     rows: DataFrame
