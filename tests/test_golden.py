@@ -144,3 +144,26 @@ def test_end_of_day_keeps_the_day_total(trades):
            for r in positions.end_of_day_position(trades).collect()}
     assert eod[("u2", "AAPL", "2024-01-03")] == (5, 2)
     assert eod[("u3", "AAPL", "2024-01-02")] == (-3, 1)
+
+
+def test_a_large_group_of_copies(spark):
+    # Made-up ledger: 250,001 identical buys of 2 shares on one day (three
+    # expansion pieces), then one sell the next day.
+    n = 250_001
+    buys = spark.range(n).select(
+        F.lit(dt.date(2024, 1, 2)).alias("transaction_date"), F.lit("u9").alias("user_id"),
+        F.lit("AAPL").alias("ticker"), F.lit("BUY").alias("transaction_type"),
+        F.lit(2).cast("bigint").alias("shares_traded"), F.lit(Decimal("1.0000")).cast("decimal(19,4)").alias("price_per_share"),
+        F.lit(Decimal("2.0000")).cast("decimal(19,4)").alias("trade_value"),
+        F.lit(Decimal("-2.0000")).cast("decimal(19,4)").alias("cash_impact"))
+    sell = spark.createDataFrame([(dt.date(2024, 1, 3), "u9", "AAPL", "SELL", 5, Decimal("1"), Decimal("5"), Decimal("5"))],
+                                 buys.schema)
+    book = positions.running_book(buys.unionByName(sell))
+    stats = book.agg(F.count(F.lit(1)), F.min("cumulative_shares"), F.max("cumulative_shares"),
+                     F.count_distinct("cumulative_shares")).first()
+    assert tuple(stats) == (n + 1, 2, 2 * n, n + 1)
+    last = book.where(F.col("transaction_type") == "SELL").first()
+    assert last.cumulative_shares == 2 * n - 5
+    assert last.cumulative_cost_basis == Decimal(2 * n) and last.cumulative_sell_proceeds == Decimal(5)
+    ledger = signals.cash_ledger(buys.unionByName(sell), starting_cash=0)
+    assert ledger.agg(F.min("cash_after")).first()[0] == Decimal(-2 * n)

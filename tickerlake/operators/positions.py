@@ -4,17 +4,23 @@ A running sum over one account's whole history is a prefix sum, and a naive
 window partitioned by ``(user_id, ticker)`` puts a hot account's whole history
 in one task. Here every running total is split in two levels instead:
 
-1. **Between days.** Trades are summed per ``(entity..., day)`` by a hash
-   aggregation that combines map-side before its shuffle; a window over those
-   day totals gives each day's opening balance. A partition of that window
-   holds one row per trading day, so its size is bounded by the length of the
-   calendar, not by how active the account is.
-2. **Within a day.** The trades are shuffled once on ``(entity..., day)`` and
-   a window partitioned the same way adds the day's own trades in trade
-   order; the opening balances are joined back on the same key (broadcast by
-   adaptive execution when the day-level table turns out small).
-
-Only one exchange carries every trade row; the others carry day totals.
+1. **Copies first.** Whole-row copies collapse into one row with a count by an
+   aggregation that combines map-side, so a group of copies, however large,
+   is reduced before any shuffle and never reaches one task whole.
+2. **Within a day.** The distinct rows are hashed on ``(entity..., day)`` and
+   a window partitioned the same way sums the day's earlier trades,
+   weighted by their counts.
+3. **Between days.** Day totals from the same rows feed a window over one
+   row per entity and trading day that gives each day's opening balance; it
+   is joined back on the day key. A partition of that window is bounded by
+   the length of the calendar, not by how active the account is, and the
+   join back is broadcast by adaptive execution only when the day-level
+   table turns out small.
+
+Copies are expanded again at the end (:func:`expand_copies`), copy ``k`` of a
+row carrying the total through its own position. End-of-day figures need only
+the day totals, so :func:`day_end_totals` reduces the trades map-side before
+any shuffle.
 
 Trade order within one user and ticker is fixed (the source orders by date
 alone): date; then type 'BUY', 'SELL', other texts, NULL; then shares,
@@ -52,27 +58,41 @@ def _side_value(side: str) -> Column:
     return F.when(F.col("transaction_type") == side, v).otherwise(F.lit(0).cast(schemas.STAGED_MONEY))
 
 
-def combine(opening: Column, intraday: Column) -> Column:
-    """Opening balance plus the day's running part; NULL only when both are."""
-    return F.when(opening.isNull() & intraday.isNull(), F.lit(None)).otherwise(
-        F.coalesce(opening, F.lit(0)) + F.coalesce(intraday, F.lit(0)))
+# Copies of one row expand in pieces of at most this many, so no array built
+# by the expansion grows with the size of a group of copies.
+COPY_PIECE = 100_000
 
 
-def day_openings(rows: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:
-    """Per ``(entity..., day)``: each measure's sum over the entity's earlier
-    days (``_open_<m>``, NULL on its first day). Windowed at day level only."""
-    grain = entity + [day]
-    day_level = rows.groupBy(*grain).agg(*[F.sum(m).alias(f"_day_{m}") for m in measures])
-    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return day_level.select(
-        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
+def expand_copies(df: DataFrame, count_col: str, index_col: str) -> DataFrame:
+    """One row per copy: a row counted ``n`` times becomes ``n`` rows numbered
+    1..n in ``index_col``. The numbers are generated in pieces of
+    ``COPY_PIECE``, streaming, so even a group holding a large share of the
+    table never builds a large array."""
+    n = F.col(count_col).cast("long")
+    piece = F.col("_piece")
+    pieces = df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.floor((n - 1) / COPY_PIECE).cast("long"))))
+    first = piece * COPY_PIECE + 1
+    last = F.least(n, (piece + 1) * COPY_PIECE)
+    return pieces.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_piece")
 
 
-def intraday_sums(grain: list[str], order: list[Column], measures: list[str]) -> list[Column]:
-    """Running sums within one ``grain`` group (``_in_<m>``), rows in ``order``."""
-    upto = Window.partitionBy(*grain).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return [F.sum(m).over(upto).alias(f"_in_{m}") for m in measures]
+def combine3(*parts: Column) -> Column:
+    """Sum of the non-NULL parts; NULL only when every part is NULL."""
+    all_null = None
+    total = F.lit(0)
+    for p in parts:
+        all_null = p.isNull() if all_null is None else all_null & p.isNull()
+        total = total + F.coalesce(p, F.lit(0))
+    return F.when(all_null, F.lit(None)).otherwise(total)
+
+
+def collapse_copies(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """Identical rows as one row with their count ``_n`` and count-weighted
+    measures ``_w_<m>``. The count is combined map-side before the shuffle,
+    so every task sends at most one row per group of copies."""
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.select("*", *[(F.col(m) * F.col("_n")).alias(f"_w_{m}") for m in measures])
 
 
 def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
@@ -80,14 +100,26 @@ def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Colum
     """Add ``running_<m>`` for every measure column ``m``: its sum over this row
     and every earlier row of the same entity, rows ordered by ``day`` then
     ``order``. A sum over only NULLs is NULL, as in SQL.
+
+    ``order`` must separate rows that differ, so that rows it ties are
+    whole-row copies. Copies collapse to one weighted row (map-side
+    combined), the distinct rows are hashed on ``(entity..., day)``, the
+    within-day and day-level sums run on those, and the copies are expanded
+    again at the end, copy ``k`` carrying the sum through its own position.
     """
     grain = entity + [day]
-    openings = day_openings(df, entity, day, measures)
-    intraday = df.repartition(*grain).select("*", *intraday_sums(grain, order, measures))
-    out = intraday.join(openings, grain, "inner")
-    return out.select(
+    groups = collapse_copies(df, measures).repartition(*grain)
+    day_level = groups.groupBy(*grain).agg(*[F.sum(f"_w_{m}").alias(f"_day_{m}") for m in measures])
+    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    openings = day_level.select(
+        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
+    prior = Window.partitionBy(*grain).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    intraday = groups.select("*", *[F.sum(f"_w_{m}").over(prior).alias(f"_prior_{m}") for m in measures])
+    copies = expand_copies(intraday.join(openings, grain, "inner"), "_n", "_k")
+    return copies.select(
         *df.columns,
-        *[combine(F.col(f"_open_{m}"), F.col(f"_in_{m}")).alias(f"running_{m}") for m in measures])
+        *[combine3(F.col(f"_open_{m}"), F.col(f"_prior_{m}"), F.col("_k") * F.col(m)).alias(f"running_{m}")
+          for m in measures])
 
 
 def day_end_totals(df: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:
