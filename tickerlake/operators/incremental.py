@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.operators import positions
 from tickerlake.operators.common import small_side
 
 MONTH = "month"
@@ -113,10 +114,26 @@ def replay_runs(staged: DataFrame, run_col: str, date_col: str) -> DataFrame:
     return kept.drop(run_col, "_mark")
 
 
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``left EXCEPT ALL right``: a row occurring n times in ``left`` and m
+    times in ``right`` occurs max(n - m, 0) times; NULLs compare equal.
+
+    Both sides are counted per distinct row (combined map-side), the counts
+    are joined, and the surplus is expanded again in bounded pieces, so a
+    row repeated a huge number of times never becomes one large array.
+    """
+    cols = left.columns
+    a = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
+    b = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
+    joined = a.join(b, _same_key(a, b, cols), "left").select(
+        *[a[c] for c in cols], (a["_a"] - F.coalesce(b["_b"], F.lit(0))).alias("_n"))
+    return positions.expand_copies(joined.where(F.col("_n") > 0), "_n", "_k").select(*cols)
+
+
 def incremental_gap(full: DataFrame, incremental: DataFrame) -> DataFrame:
     """Rows of the full refresh the incremental result lacks, as a multiset
-    difference (``EXCEPT ALL``, NULLs equal)."""
-    return full.exceptAll(incremental.select(*full.columns))
+    difference (NULLs equal)."""
+    return multiset_difference(full, incremental)
 
 
 # -- stored tables -------------------------------------------------------------------

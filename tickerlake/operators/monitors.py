@@ -81,11 +81,20 @@ def missing_tickers(prices: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def close_to_close(prices: DataFrame) -> DataFrame:
-    """Each staged bar with the previous bar's close of its ticker and the
-    rounded percent change. Bars of a ticker are ordered by day then close."""
+    """Each distinct ``(ticker, price_date, close_price)`` of the staged bars
+    with the previous close of its ticker and the rounded percent change,
+    bars of a ticker ordered by day then close.
+
+    Further bars with the same day and close follow their twin directly, so
+    their change is exactly 0; reducing the bars to distinct closes first
+    (combined map-side) therefore loses no move above a non-negative
+    threshold, and a ticker's window holds at most one row per distinct
+    close and day however often a bar was loaded.
+    """
     w = Window.partitionBy("ticker").orderBy("price_date", "close_price")
     prev = F.lag("close_price").over(w)
-    return prices.select("price_date", "ticker", "close_price", prev.alias("prev_close")).select(
+    closes = prices.select("price_date", "ticker", "close_price").distinct()
+    return closes.select("price_date", "ticker", "close_price", prev.alias("prev_close")).select(
         "*", pct_change(F.col("close_price"), F.col("prev_close")).alias("pct_change"))
 
 
@@ -97,12 +106,15 @@ def pct_change(close: Column, prev: Column) -> Column:
 
 
 def price_anomalies(prices: DataFrame, threshold: float = 20) -> DataFrame:
-    """Bars whose close moved more than ``threshold`` percent from the
+    """Bars whose close moved more than ``threshold`` (>= 0) percent from the
     ticker's previous staged bar, whatever the gap in days, largest first.
 
-    The window is partitioned by ticker; a ticker has one bar per trading day
-    (plus restated copies), so a partition is bounded by the calendar.
+    The window is partitioned by ticker over distinct closes per day, so a
+    partition is bounded by the calendar (times restatements), not by how
+    many times bars were loaded.
     """
+    if threshold < 0:
+        raise ValueError("threshold must not be negative")
     moves = close_to_close(prices)
     return (moves.where(F.abs(F.col("pct_change")) > F.lit(threshold))
             .orderBy(F.abs(F.col("pct_change")).desc(), "ticker", "price_date"))

@@ -9,7 +9,8 @@
   (``applyInPandasWithState``); a batch re-evaluates only the tickers it
   touched and writes their complete flag sets into a batch-numbered folder.
   Readers take, per ticker, the folder of the latest batch that touched it.
-  The state of one ticker grows with the calendar, not with the data volume.
+  The state of one ticker holds each distinct (day, close) once, so it grows
+  with the calendar, not with the data volume or with repeated loads.
 """
 
 from __future__ import annotations
@@ -104,10 +105,13 @@ def _flags(days: list[int], closes: list[str], threshold: Decimal) -> list[tuple
 
 def _anomaly_updater(threshold: Decimal):
     def update(key, batches, state):
-        days, closes = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        # The state keeps each distinct (day, close) once: a repeated bar
+        # always moves 0% from its twin, so repeats change no flag.
+        seen = set(zip(state.get[0], state.get[1])) if state.exists else set()
         for pdf in batches:
-            days += [(d - EPOCH).days for d in pdf["price_date"]]
-            closes += [str(c) for c in pdf["close_price"]]
+            seen.update(zip(((d - EPOCH).days for d in pdf["price_date"]), (str(c) for c in pdf["close_price"])))
+        pairs = sorted(seen, key=lambda p: (p[0], Decimal(p[1])))
+        days, closes = [p[0] for p in pairs], [p[1] for p in pairs]
         state.update((days, closes))
         ticker = key[0]
         flags = _flags(days, closes, threshold)
