@@ -167,3 +167,22 @@ def test_a_large_group_of_copies(spark):
     assert last.cumulative_cost_basis == Decimal(2 * n) and last.cumulative_sell_proceeds == Decimal(5)
     ledger = signals.cash_ledger(buys.unionByName(sell), starting_cash=0)
     assert ledger.agg(F.min("cash_after")).first()[0] == Decimal(-2 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_copy_plans_agree(spark, folder):
+    import os
+
+    from tickerlake.plans import jobs
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    trades, prices = jobs.staged_trades(spark, path), jobs.staged_prices(spark, path)
+
+    def bag(df):
+        from collections import Counter
+        return Counter(tuple(r) for r in df.collect())
+
+    assert bag(positions.running_book(trades, hot_copies=True)) == bag(positions.running_book(trades, hot_copies=False))
+    assert bag(signals.cash_ledger(trades, hot_copies=True)) == bag(signals.cash_ledger(trades, hot_copies=False))
+    assert bag(signals.trade_rule_audit(trades, prices, hot_copies=True)) == \
+        bag(signals.trade_rule_audit(trades, prices, hot_copies=False))

@@ -4,23 +4,22 @@ A running sum over one account's whole history is a prefix sum, and a naive
 window partitioned by ``(user_id, ticker)`` puts a hot account's whole history
 in one task. Here every running total is split in two levels instead:
 
-1. **Copies first.** Whole-row copies collapse into one row with a count by an
-   aggregation that combines map-side, so a group of copies, however large,
-   is reduced before any shuffle and never reaches one task whole.
-2. **Within a day.** The distinct rows are hashed on ``(entity..., day)`` and
-   a window partitioned the same way sums the day's earlier trades,
-   weighted by their counts.
-3. **Between days.** Day totals from the same rows feed a window over one
-   row per entity and trading day that gives each day's opening balance; it
-   is joined back on the day key. A partition of that window is bounded by
-   the length of the calendar, not by how active the account is, and the
-   join back is broadcast by adaptive execution only when the day-level
-   table turns out small.
-
-Copies are expanded again at the end (:func:`expand_copies`), copy ``k`` of a
-row carrying the total through its own position. End-of-day figures need only
-the day totals, so :func:`day_end_totals` reduces the trades map-side before
-any shuffle.
+1. **Within a day.** The trades are hashed once on ``(entity..., day)`` and a
+   window partitioned the same way sums the day's earlier trades.
+2. **Between days.** Day totals, combined map-side before their own small
+   shuffle, feed a window over one row per entity and trading day that
+   gives each day's opening balance; it is joined back on the day key. A
+   partition of that window is bounded by the length of the calendar, not by
+   how active the account is, and the join back is broadcast by adaptive
+   execution only when the day-level table turns out small.
+3. **Copies.** When a sample shows a large group of whole-row copies, copies
+   collapse into one counted row map-side before the shuffle (so such a
+   group never reaches one task whole) and are expanded again at the end,
+   in bounded pieces (:func:`expand_copies`), copy ``k`` carrying the total
+   through its own position. Either way the result is the same.
+
+End-of-day figures need only the day totals, so :func:`day_end_totals`
+reduces the trades map-side before any shuffle.
 
 Trade order within one user and ticker is fixed (the source orders by date
 alone): date; then type 'BUY', 'SELL', other texts, NULL; then shares,
@@ -95,27 +94,73 @@ def collapse_copies(rows: DataFrame, measures: list[str]) -> DataFrame:
     return groups.select("*", *[(F.col(m) * F.col("_n")).alias(f"_w_{m}") for m in measures])
 
 
+# A row met this many times in a sample of this fraction of the rows has
+# roughly 8,000 copies; rows like that take the pre-aggregated path.
+HOT_SAMPLE_FRACTION = 0.001
+HOT_SAMPLE_COPIES = 8
+
+
+def has_hot_copies(df: DataFrame) -> bool:
+    """Whether some row has a large number of whole-row copies, judged on a
+    0.1% sample (one scan, no shuffle of note). Only the plan depends on the
+    answer, never the result."""
+    sample = df.sample(withReplacement=False, fraction=HOT_SAMPLE_FRACTION, seed=11)
+    hot = sample.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_seen"))
+    return not hot.where(F.col("_seen") >= HOT_SAMPLE_COPIES).isEmpty()
+
+
+def day_openings(rows: DataFrame, entity: list[str], day: str, weights: dict[str, Column]) -> DataFrame:
+    """Per ``(entity..., day)``: each measure's sum over the entity's earlier
+    days (``_open_<m>``, NULL on its first day). The day totals are combined
+    map-side; only the day-level table meets the between-day window."""
+    grain = entity + [day]
+    day_level = rows.groupBy(*grain).agg(*[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()])
+    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return day_level.select(
+        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in weights])
+
+
+def weighted_rows(df: DataFrame, measures: list[str], grain: list[str], hot_copies: bool | None):
+    """The rows of ``df`` hashed on ``grain``, each with a copy count ``_n`` and
+    count-weighted measures ``_w_<m>``, plus the day openings' input.
+
+    Without large groups of copies every row is its own group (``_n = 1``)
+    and the rows are shuffled once. With them, copies are first collapsed
+    map-side (:func:`collapse_copies`), so a huge group is reduced before any
+    shuffle. Returns ``(rows, day_input, collapsed)``.
+    """
+    if hot_copies is None:
+        hot_copies = has_hot_copies(df)
+    if hot_copies:
+        groups = collapse_copies(df, measures)
+        return groups.repartition(*grain), groups, True
+    rows = df.repartition(*grain).select(
+        "*", F.lit(1).cast("long").alias("_n"), *[F.col(m).alias(f"_w_{m}") for m in measures])
+    day_input = df.select("*", *[F.col(m).alias(f"_w_{m}") for m in measures])
+    return rows, day_input, False
+
+
 def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
-                   measures: list[str]) -> DataFrame:
+                   measures: list[str], hot_copies: bool | None = None) -> DataFrame:
     """Add ``running_<m>`` for every measure column ``m``: its sum over this row
     and every earlier row of the same entity, rows ordered by ``day`` then
     ``order``. A sum over only NULLs is NULL, as in SQL.
 
     ``order`` must separate rows that differ, so that rows it ties are
-    whole-row copies. Copies collapse to one weighted row (map-side
-    combined), the distinct rows are hashed on ``(entity..., day)``, the
-    within-day and day-level sums run on those, and the copies are expanded
-    again at the end, copy ``k`` carrying the sum through its own position.
+    whole-row copies. Rows are hashed once on ``(entity..., day)``; the
+    within-day window sums the earlier rows of the day and the day openings
+    come from map-side combined day totals. When large groups of copies
+    exist (``hot_copies``, detected from a sample when None), they are
+    collapsed map-side first and expanded again at the end, copy ``k``
+    carrying the sum through its own position.
     """
     grain = entity + [day]
-    groups = collapse_copies(df, measures).repartition(*grain)
-    day_level = groups.groupBy(*grain).agg(*[F.sum(f"_w_{m}").alias(f"_day_{m}") for m in measures])
-    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    openings = day_level.select(
-        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
+    rows, day_input, collapsed = weighted_rows(df, measures, grain, hot_copies)
+    openings = day_openings(day_input, entity, day, {m: F.col(f"_w_{m}") for m in measures})
     prior = Window.partitionBy(*grain).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    intraday = groups.select("*", *[F.sum(f"_w_{m}").over(prior).alias(f"_prior_{m}") for m in measures])
-    copies = expand_copies(intraday.join(openings, grain, "inner"), "_n", "_k")
+    intraday = rows.select("*", *[F.sum(f"_w_{m}").over(prior).alias(f"_prior_{m}") for m in measures])
+    joined = intraday.join(openings, grain, "inner")
+    copies = expand_copies(joined, "_n", "_k") if collapsed else joined.withColumn("_k", F.lit(1))
     return copies.select(
         *df.columns,
         *[combine3(F.col(f"_open_{m}"), F.col(f"_prior_{m}"), F.col("_k") * F.col(m)).alias(f"running_{m}")
@@ -148,11 +193,12 @@ def _with_measures(trades: DataFrame) -> DataFrame:
         _side_value("SELL").alias("proceeds"))
 
 
-def running_book(trades: DataFrame) -> DataFrame:
+def running_book(trades: DataFrame, hot_copies: bool | None = None) -> DataFrame:
     """Every staged trade with the user's running shares, cost basis and sell
-    proceeds in its ticker, after the trade."""
+    proceeds in its ticker, after the trade. ``hot_copies`` forces the plan
+    for large groups of whole-row copies on or off (sampled when None)."""
     book = running_totals(_with_measures(trades), POSITION_KEYS, "transaction_date",
-                          trade_order(), ["shares", "cost", "proceeds"])
+                          trade_order(), ["shares", "cost", "proceeds"], hot_copies)
     return book.select(
         *TRADE_COLUMNS,
         F.col("running_shares").cast("bigint").alias("cumulative_shares"),
