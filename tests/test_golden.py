@@ -146,9 +146,10 @@ def test_end_of_day_keeps_the_day_total(trades):
     assert eod[("u3", "AAPL", "2024-01-02")] == (-3, 1)
 
 
-def test_a_large_group_of_copies(spark):
+def test_a_large_group_of_copies(spark, monkeypatch):
     # Made-up ledger: 250,001 identical buys of 2 shares on one day (three
-    # expansion pieces), then one sell the next day.
+    # expansion pieces), then one sell the next day. The day counts as hot.
+    monkeypatch.setattr(positions, "HOT_KEY_ROWS", 100_000)
     n = 250_001
     buys = spark.range(n).select(
         F.lit(dt.date(2024, 1, 2)).alias("transaction_date"), F.lit("u9").alias("user_id"),
@@ -170,19 +171,21 @@ def test_a_large_group_of_copies(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_both_copy_plans_agree(spark, folder):
+def test_both_copy_plans_agree(spark, monkeypatch, folder):
     import os
+    from collections import Counter
 
     from tickerlake.plans import jobs
 
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     trades, prices = jobs.staged_trades(spark, path), jobs.staged_prices(spark, path)
 
-    def bag(df):
-        from collections import Counter
-        return Counter(tuple(r) for r in df.collect())
+    def results():
+        return [Counter(tuple(r) for r in df.collect()) for df in (
+            positions.running_book(trades), signals.cash_ledger(trades),
+            signals.trade_rule_audit(trades, prices))]
 
-    assert bag(positions.running_book(trades, hot_copies=True)) == bag(positions.running_book(trades, hot_copies=False))
-    assert bag(signals.cash_ledger(trades, hot_copies=True)) == bag(signals.cash_ledger(trades, hot_copies=False))
-    assert bag(signals.trade_rule_audit(trades, prices, hot_copies=True)) == \
-        bag(signals.trade_rule_audit(trades, prices, hot_copies=False))
+    plain = results()
+    # Every key counts as hot: copies collapse map-side and expand at the end.
+    monkeypatch.setattr(positions, "HOT_KEY_ROWS", 1)
+    assert results() == plain

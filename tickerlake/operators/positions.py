@@ -12,11 +12,13 @@ in one task. Here every running total is split in two levels instead:
    partition of that window is bounded by the length of the calendar, not by
    how active the account is, and the join back is broadcast by adaptive
    execution only when the day-level table turns out small.
-3. **Copies.** When a sample shows a large group of whole-row copies, copies
-   collapse into one counted row map-side before the shuffle (so such a
-   group never reaches one task whole) and are expanded again at the end,
-   in bounded pieces (:func:`expand_copies`), copy ``k`` carrying the total
-   through its own position. Either way the result is the same.
+3. **Hot keys.** The day totals are checkpointed first, which also shows
+   whether any ``(entity..., day)`` key holds a huge number of rows. If one
+   does, whole-row copies collapse into one counted row map-side before the
+   shuffle (so a group of copies never reaches one task whole) and are
+   expanded again at the end in bounded pieces (:func:`expand_copies`), copy
+   ``k`` carrying the total through its own position. The result is the same
+   either way.
 
 End-of-day figures need only the day totals, so :func:`day_end_totals`
 reduces the trades map-side before any shuffle.
@@ -33,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.session import ensure_checkpoint_dir
 
 POSITION_KEYS = ["user_id", "ticker"]
 TRADE_COLUMNS = ["user_id", "ticker", "transaction_date", "transaction_type",
@@ -94,73 +97,77 @@ def collapse_copies(rows: DataFrame, measures: list[str]) -> DataFrame:
     return groups.select("*", *[(F.col(m) * F.col("_n")).alias(f"_w_{m}") for m in measures])
 
 
-# A row met this many times in a sample of this fraction of the rows has
-# roughly 8,000 copies; rows like that take the pre-aggregated path.
-HOT_SAMPLE_FRACTION = 0.001
-HOT_SAMPLE_COPIES = 8
+# A single (entity, day) key holding at least this many rows is hot: its rows
+# take the plan that collapses whole-row copies map-side before the shuffle.
+HOT_KEY_ROWS = 1_000_000
 
 
-def has_hot_copies(df: DataFrame) -> bool:
-    """Whether some row has a large number of whole-row copies, judged on a
-    0.1% sample (one scan, no shuffle of note). Only the plan depends on the
-    answer, never the result."""
-    sample = df.sample(withReplacement=False, fraction=HOT_SAMPLE_FRACTION, seed=11)
-    hot = sample.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_seen"))
-    return not hot.where(F.col("_seen") >= HOT_SAMPLE_COPIES).isEmpty()
+def day_totals(rows: DataFrame, grain: list[str], weights: dict[str, Column]) -> DataFrame:
+    """Per ``grain`` key: its row count ``_rows`` and each measure's total
+    ``_day_<m>``, combined map-side, then checkpointed into the shared
+    checkpoint folder. The table is small (one row per key), cuts the
+    lineage, and tells the caller whether any key is hot before the rows
+    themselves are shuffled."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.groupBy(*grain).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()]).checkpoint(eager=True)
 
 
-def day_openings(rows: DataFrame, entity: list[str], day: str, weights: dict[str, Column]) -> DataFrame:
+def has_hot_key(totals: DataFrame) -> bool:
+    """Whether some key of a :func:`day_totals` table holds a hot share of rows."""
+    return not totals.where(F.col("_rows") >= HOT_KEY_ROWS).isEmpty()
+
+
+def day_openings(totals: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:
     """Per ``(entity..., day)``: each measure's sum over the entity's earlier
-    days (``_open_<m>``, NULL on its first day). The day totals are combined
-    map-side; only the day-level table meets the between-day window."""
+    days (``_open_<m>``, NULL on its first day), from a day-level table. A
+    partition of this window holds one row per day of one entity."""
     grain = entity + [day]
-    day_level = rows.groupBy(*grain).agg(*[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()])
+    if set(totals.columns) - set(grain) - {"_rows"} - {f"_day_{m}" for m in measures}:
+        totals = totals.groupBy(*grain).agg(*[F.sum(f"_day_{m}").alias(f"_day_{m}") for m in measures])
     before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return day_level.select(
-        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in weights])
+    return totals.select(
+        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
 
 
-def weighted_rows(df: DataFrame, measures: list[str], grain: list[str], hot_copies: bool | None):
+def weighted_rows(df: DataFrame, measures: list[str], grain: list[str], hot: bool) -> DataFrame:
     """The rows of ``df`` hashed on ``grain``, each with a copy count ``_n`` and
-    count-weighted measures ``_w_<m>``, plus the day openings' input.
+    count-weighted measures ``_w_<m>``.
 
-    Without large groups of copies every row is its own group (``_n = 1``)
-    and the rows are shuffled once. With them, copies are first collapsed
-    map-side (:func:`collapse_copies`), so a huge group is reduced before any
-    shuffle. Returns ``(rows, day_input, collapsed)``.
+    Normally every row is its own group (``_n = 1``) and the rows are
+    shuffled once. When a key is hot, whole-row copies are first collapsed
+    map-side (:func:`collapse_copies`), so a huge group of copies is reduced
+    before any shuffle and never reaches one task whole.
     """
-    if hot_copies is None:
-        hot_copies = has_hot_copies(df)
-    if hot_copies:
-        groups = collapse_copies(df, measures)
-        return groups.repartition(*grain), groups, True
-    rows = df.repartition(*grain).select(
+    if hot:
+        return collapse_copies(df, measures).repartition(*grain)
+    return df.repartition(*grain).select(
         "*", F.lit(1).cast("long").alias("_n"), *[F.col(m).alias(f"_w_{m}") for m in measures])
-    day_input = df.select("*", *[F.col(m).alias(f"_w_{m}") for m in measures])
-    return rows, day_input, False
 
 
 def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
-                   measures: list[str], hot_copies: bool | None = None) -> DataFrame:
+                   measures: list[str]) -> DataFrame:
     """Add ``running_<m>`` for every measure column ``m``: its sum over this row
     and every earlier row of the same entity, rows ordered by ``day`` then
     ``order``. A sum over only NULLs is NULL, as in SQL.
 
     ``order`` must separate rows that differ, so that rows it ties are
-    whole-row copies. Rows are hashed once on ``(entity..., day)``; the
-    within-day window sums the earlier rows of the day and the day openings
-    come from map-side combined day totals. When large groups of copies
-    exist (``hot_copies``, detected from a sample when None), they are
-    collapsed map-side first and expanded again at the end, copy ``k``
-    carrying the sum through its own position.
+    whole-row copies. Day totals are combined map-side and checkpointed; the
+    rows are hashed once on ``(entity..., day)`` and a window sums the day's
+    earlier rows. When a key is hot, copies are collapsed map-side first and
+    expanded again at the end, copy ``k`` carrying the sum through its own
+    position; the result is the same either way.
     """
     grain = entity + [day]
-    rows, day_input, collapsed = weighted_rows(df, measures, grain, hot_copies)
-    openings = day_openings(day_input, entity, day, {m: F.col(f"_w_{m}") for m in measures})
+    totals = day_totals(df, grain, {m: F.col(m) for m in measures})
+    hot = has_hot_key(totals)
+    openings = day_openings(totals, entity, day, measures)
+    rows = weighted_rows(df, measures, grain, hot)
     prior = Window.partitionBy(*grain).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     intraday = rows.select("*", *[F.sum(f"_w_{m}").over(prior).alias(f"_prior_{m}") for m in measures])
     joined = intraday.join(openings, grain, "inner")
-    copies = expand_copies(joined, "_n", "_k") if collapsed else joined.withColumn("_k", F.lit(1))
+    copies = expand_copies(joined, "_n", "_k") if hot else joined.withColumn("_k", F.lit(1))
     return copies.select(
         *df.columns,
         *[combine3(F.col(f"_open_{m}"), F.col(f"_prior_{m}"), F.col("_k") * F.col(m)).alias(f"running_{m}")
@@ -193,12 +200,11 @@ def _with_measures(trades: DataFrame) -> DataFrame:
         _side_value("SELL").alias("proceeds"))
 
 
-def running_book(trades: DataFrame, hot_copies: bool | None = None) -> DataFrame:
+def running_book(trades: DataFrame) -> DataFrame:
     """Every staged trade with the user's running shares, cost basis and sell
-    proceeds in its ticker, after the trade. ``hot_copies`` forces the plan
-    for large groups of whole-row copies on or off (sampled when None)."""
+    proceeds in its ticker, after the trade."""
     book = running_totals(_with_measures(trades), POSITION_KEYS, "transaction_date",
-                          trade_order(), ["shares", "cost", "proceeds"], hot_copies)
+                          trade_order(), ["shares", "cost", "proceeds"])
     return book.select(
         *TRADE_COLUMNS,
         F.col("running_shares").cast("bigint").alias("cumulative_shares"),

@@ -28,6 +28,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder; return the shared root."""
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def job_root(spark: SparkSession, job: str) -> str:
     """Folder of one job under the shared root; reruns reuse the same folder."""
     return f"{work_root(spark)}/tickerlake/{job}"
