@@ -12,7 +12,7 @@ in one task. Here every running total is split in two levels instead:
    partition of that window is bounded by the length of the calendar, not by
    how active the account is, and the join back is broadcast by adaptive
    execution only when the day-level table turns out small.
-3. **Hot keys.** The day totals are checkpointed first, which also shows
+3. **Hot keys.** The day totals are written out first, which also shows
    whether any ``(entity..., day)`` key holds a huge number of rows. If one
    does, whole-row copies collapse into one counted row map-side before the
    shuffle (so a group of copies never reaches one task whole) and are
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.session import ensure_checkpoint_dir
+from tickerlake.session import materialize
 
 POSITION_KEYS = ["user_id", "ticker"]
 TRADE_COLUMNS = ["user_id", "ticker", "transaction_date", "transaction_type",
@@ -104,14 +104,13 @@ HOT_KEY_ROWS = 1_000_000
 
 def day_totals(rows: DataFrame, grain: list[str], weights: dict[str, Column]) -> DataFrame:
     """Per ``grain`` key: its row count ``_rows`` and each measure's total
-    ``_day_<m>``, combined map-side, then checkpointed into the shared
-    checkpoint folder. The table is small (one row per key), cuts the
-    lineage, and tells the caller whether any key is hot before the rows
-    themselves are shuffled."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    return rows.groupBy(*grain).agg(
+    ``_day_<m>``, combined map-side, then written once to the shared folder
+    and read back. The table is small (one row per key), cuts the lineage,
+    and tells the caller whether any key is hot before the rows themselves
+    are shuffled."""
+    return materialize(rows.groupBy(*grain).agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()]).checkpoint(eager=True)
+        *[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()]))
 
 
 def has_hot_key(totals: DataFrame) -> bool:
@@ -153,7 +152,7 @@ def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Colum
     ``order``. A sum over only NULLs is NULL, as in SQL.
 
     ``order`` must separate rows that differ, so that rows it ties are
-    whole-row copies. Day totals are combined map-side and checkpointed; the
+    whole-row copies. Day totals are combined map-side and written out; the
     rows are hashed once on ``(entity..., day)`` and a window sums the day's
     earlier rows. When a key is hot, copies are collapsed map-side first and
     expanded again at the end, copy ``k`` carrying the sum through its own

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -28,12 +29,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a folder; return the shared root."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared
+    root and return it read back: the write cuts the lineage, and the copy
+    survives the loss of any executor."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tickerlake/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def job_root(spark: SparkSession, job: str) -> str:
