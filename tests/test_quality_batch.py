@@ -157,3 +157,21 @@ def test_daily_batch_run_on_clean_feeds(spark, tmp_path):
     assert again == run
     staged = spark.read.parquet(wh.path("staging", "stg_stock_prices"))
     assert staged.count() == prices.count()
+
+
+def test_gated_load_refuses_a_dirty_feed(spark, tmp_path):
+    table, rejects = str(tmp_path / "raw"), str(tmp_path / "rejects")
+    with pytest.raises(quality.GateClosed):
+        feeds.gated_load(spark, "prices", os.path.join(SAMPLE, "price_bars.parquet"), table, rejects)
+    assert not os.path.exists(table)
+    clean = feeds.read_price_feed(spark, os.path.join(SAMPLE, "price_bars.parquet")).dropna()
+    clean = clean.where(~F.isnan("open") & ~F.isnan("high") & ~F.isnan("low") & (F.col("close") > 0))
+    path = str(tmp_path / "clean.parquet")
+    clean.write.parquet(path)
+    loaded = feeds.gated_load(spark, "prices", path, table, rejects)
+    assert loaded.rows_stored == clean.count() - loaded.rejects.count()
+
+
+def test_expect_unique_lists_repeated_values(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
+    assert [tuple(r) for r in quality.expect_unique(df, "k").collect()] == [("a", 2)]

@@ -29,3 +29,21 @@ def latest_rows(df: DataFrame, date_col: str) -> DataFrame:
     applied as a filter; an empty input gives an empty output.
     """
     return df.where(F.col(date_col) == df.agg(F.max(date_col)).scalar())
+
+
+def sort(df: DataFrame, *keys) -> DataFrame:
+    """Order by columns, names or expressions, each ascending unless given as
+    ``col.desc()``; NULLs sort first ascending and last descending, as in
+    Spark."""
+    return df.orderBy(*keys)
+
+
+def top_k(df: DataFrame, keys: list, k: int) -> DataFrame:
+    """The first ``k`` rows in ``keys`` order. Spark plans this as a top-k
+    (each task keeps its own best ``k``), never a full sort."""
+    return df.orderBy(*keys).limit(k)
+
+
+def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
+    """Distinct combinations of ``cols`` (an aggregation combined map-side)."""
+    return df.select(*cols).distinct()

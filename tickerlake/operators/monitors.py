@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.numeric import exact_mean
-from tickerlake.operators.common import latest_rows, small_side
+from tickerlake.operators.common import distinct_values, latest_rows, small_side, top_k
 
 FRESH = "FRESH ✓"
 STALE = "STALE ⚠"
@@ -132,8 +132,8 @@ def top_users(portfolio_value: DataFrame, k: int = 5) -> DataFrame:
     Taking the first ``k`` rows is a top-k (``TakeOrderedAndProject``), so no
     global sort runs; ranks inside that sorted prefix equal global ranks.
     """
-    top = (latest_snapshot(portfolio_value)
-           .orderBy(F.col("total_portfolio_value").desc(), F.col("user_id").asc()).limit(k))
+    top = top_k(latest_snapshot(portfolio_value),
+                [F.col("total_portfolio_value").desc(), F.col("user_id").asc()], k)
     w = Window.orderBy(F.col("total_portfolio_value").desc())
     return top.select("*", F.rank().over(w).cast("int").alias("rank")).orderBy("rank", "user_id")
 
@@ -147,9 +147,9 @@ def daily_completeness(prices: DataFrame, expected: DataFrame, limit: int = 20)
         small_side(wanted.withColumn("_expected", F.lit(True))), "ticker", "left")
     per_day = flagged.groupBy("price_date").agg(
         F.count_distinct(F.when(F.col("_expected"), F.col("ticker"))).cast("bigint").alias("tickers_loaded"))
-    return (per_day.where(F.col("tickers_loaded") < n_expected)
-            .orderBy(F.col("price_date").desc()).limit(limit)
-            .select("price_date", "tickers_loaded", F.lit(INCOMPLETE).alias("status")))
+    short = per_day.where(F.col("tickers_loaded") < n_expected)
+    return top_k(short, [F.col("price_date").desc()], limit).select(
+        "price_date", "tickers_loaded", F.lit(INCOMPLETE).alias("status"))
 
 
 def transaction_summary(trades: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def transaction_summary(trades: DataFrame) -> DataFrame:
 
 def distinct_tickers(prices: DataFrame) -> DataFrame:
     """The distinct ticker texts of the staged prices."""
-    return prices.select("ticker").distinct()
+    return distinct_values(prices, "ticker")
 
 
 def duplicate_bar_keys(prices: DataFrame) -> DataFrame:

@@ -232,10 +232,16 @@ def _model_suite(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
     return run_suite(df, model, checks, labels=("model", "test", "column", "failures", "success"))
 
 
+def expect_unique(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` that occur more than once, with their
+    count; the check passes when this is empty."""
+    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1))
+
+
 def _unique(df: DataFrame, model: str, column: str) -> DataFrame:
     """Values (non-NULL) occurring more than once; grouped, then counted."""
-    dup = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-           .agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("failures")))
+    dup = expect_unique(df, column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
     return dup.select(F.lit(model).alias("model"), F.lit("unique").alias("test"),
                       F.lit(column).alias("column"), "failures", (F.col("failures") == 0).alias("success"))
 
@@ -353,6 +359,13 @@ class GateClosed(RuntimeError):
     """Raised to stop a load whose feed failed the ingest gate."""
 
 
+def check_gate(gate: DataFrame, feed: str) -> None:
+    """Raise :class:`GateClosed` unless ``feed`` passed the gate."""
+    row = gate.where(F.col("feed") == feed).first()
+    if row is None or not row["passed"]:
+        raise GateClosed(f"feed {feed} has missing or impossible values; nothing was written")
+
+
 def profile_prices(feed: DataFrame) -> DataFrame:
     """One-row profile of the price feed's seven columns.
 

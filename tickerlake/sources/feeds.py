@@ -181,3 +181,22 @@ def reconcile(results: dict[str, LoadResult]) -> DataFrame:
             for name, r in results.items()]
     return spark.createDataFrame(
         rows, "table_name string, rows_offered bigint, rows_stored bigint, matches boolean")
+
+
+def gated_load(spark: SparkSession, feed: str, feed_path: str, table: str, reject_path: str) -> LoadResult:
+    """Load ``feed`` ('prices' or 'trades') only if it passes the ingest gate:
+    any missing cell or impossible value stops the load before anything is
+    written (raises ``quality.GateClosed``)."""
+    from tickerlake.operators import quality
+
+    if feed == "prices":
+        raw = read_price_feed(spark, feed_path)
+        gate = quality.ingest_gate(raw, raw.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                                               for f in schemas.TRADE_FEED.fields]))
+        quality.check_gate(gate, "prices")
+        return load_prices(spark, feed_path, table, reject_path)
+    raw = read_trade_feed(spark, feed_path)
+    gate = quality.ingest_gate(raw.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                                     for f in schemas.PRICE_FEED.fields]), raw)
+    quality.check_gate(gate, "trades")
+    return load_trades(spark, feed_path, table, reject_path)

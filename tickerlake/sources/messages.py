@@ -119,11 +119,17 @@ def encode(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(F.lit(feed.name).alias("feed"), value.alias("value"))
 
 
+# Producer settings for the topics: wait for every replica, retry three times.
+KAFKA_PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "3"}
+
+
 def write_messages(messages: DataFrame, sink: str, kafka: dict | None = None, topic: str | None = None) -> None:
     """Send messages to a Kafka topic (when ``kafka`` options are given) or
-    write them as lines of text to the folder ``sink``, replacing it."""
+    write them as lines of text to the folder ``sink``, replacing it.
+    Messages are unkeyed."""
     if kafka:
+        options = {**KAFKA_PRODUCER_DEFAULTS, **kafka}
         (messages.select(F.col("value").cast("binary").alias("value"))
-         .write.format("kafka").options(**kafka).option("topic", topic).save())
+         .write.format("kafka").options(**options).option("topic", topic).save())
     else:
         messages.select("value").write.mode("overwrite").text(sink)
