@@ -282,3 +282,25 @@ SELECT {cols} FROM stg_prices EXCEPT ALL SELECT * FROM replayed"""
 
 (KEYED_UPSERT_SQL, SCHEMA_SYNC_SQL, HIGH_WATER_MARK_SQL, REPLAYED_PRICES_SQL,
  INCREMENTAL_GAP_SQL) = _incremental_sql()
+
+
+def _replayed_trades_sql():
+    from tickerlake.operators.staging import STAGED_TRADES_CTE
+
+    staged = STAGED_TRADES_CTE.replace(
+        "WHEN action = 'SELL' THEN CAST(value AS DECIMAL(19,4)) END AS cash_impact",
+        "WHEN action = 'SELL' THEN CAST(value AS DECIMAL(19,4)) END AS cash_impact, _loaded_at")
+    cols = ("transaction_date, user_id, ticker, transaction_type, shares_traded, price_per_share, "
+            "trade_value, cash_impact")
+    return "WITH" + staged + f""",
+runs AS (
+    SELECT run, max(max_date) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM (SELECT CAST(timezone('UTC', _loaded_at) AS DATE) AS run, max(transaction_date) AS max_date
+          FROM stg_trades GROUP BY 1)
+)
+SELECT {', '.join('s.' + c.strip() for c in cols.split(','))}
+FROM stg_trades s JOIN runs r ON CAST(timezone('UTC', s._loaded_at) AS DATE) = r.run
+WHERE r.mark IS NULL OR s.transaction_date > r.mark"""
+
+
+REPLAYED_TRADES_SQL = _replayed_trades_sql()

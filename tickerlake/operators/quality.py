@@ -482,3 +482,45 @@ FROM trade_ledger"""
 
 (HIGH_BELOW_LOW_SQL, NON_POSITIVE_PRICES_SQL, NEGATIVE_PORTFOLIO_VALUE_SQL, INGEST_GATE_SQL,
  TRADE_PROFILE_SQL) = _quality_sql()
+
+
+def _suite_sql(table: str, suite: str, checks: list[Check], feed_columns: list[str], doubles: set) -> str:
+    """Reference SQL (DuckDB) for one input suite over ``table``."""
+    def nan(c):
+        return f"lower(CAST({c} AS VARCHAR)) LIKE '%nan%'"
+
+    def present(c):
+        return f"({c} IS NOT NULL" + (f" AND NOT {nan(c)})" if c in doubles else ")")
+
+    aggs, rows = ["count(*) AS n"], []
+    for i, chk in enumerate(checks):
+        col = f"'{chk.column}'" if chk.column else "NULL"
+        head = f"SELECT '{suite}' AS suite, '{chk.check}' AS \"check\", {col} AS \"column\""
+        if chk.kind == "row_count":
+            low, high = chk.bounds
+            rows.append(f"{head}, CAST(NULL AS BIGINT) AS unexpected_count, n BETWEEN {low} AND {high} AS success FROM agg")
+            continue
+        if chk.kind == "column_exists":
+            rows.append(f"{head}, CAST(NULL AS BIGINT), {str(chk.column in feed_columns).lower()} FROM agg")
+            continue
+        c = chk.column
+        if chk.kind == "not_null":
+            cond = f"NOT {present(c)}"
+        elif chk.kind == "in_set":
+            values, flag = chk.bounds
+            inside = (f"{c} IN (SELECT ticker FROM watchlist)" if flag
+                      else f"{c} IN ({', '.join(repr(v) for v in values)})")
+            cond = f"{present(c)} AND NOT ({inside})"
+        else:
+            low, high = chk.bounds
+            parts = ([f"{c} < {low}"] if low is not None else []) + ([f"{c} > {high}"] if high is not None else [])
+            cond = f"{present(c)} AND ({' OR '.join(parts)})"
+        aggs.append(f"count(*) FILTER (WHERE {cond}) AS c{i}")
+        rows.append(f"{head}, CAST(c{i} AS BIGINT), c{i} = 0 FROM agg")
+    return f"(WITH agg AS (SELECT {', '.join(aggs)} FROM {table})\n" + "\nUNION ALL ".join(rows) + ")"
+
+
+VALIDATE_INPUTS_SQL = (
+    _suite_sql("price_bars", "prices", price_checks(), FEED_PRICE_COLUMNS, {"open", "high", "low", "close"})
+    + "\nUNION ALL\n"
+    + _suite_sql("trade_ledger", "trades", trade_checks(), FEED_TRADE_COLUMNS, {"shares", "price", "value"}))

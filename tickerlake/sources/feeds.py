@@ -200,3 +200,20 @@ def gated_load(spark: SparkSession, feed: str, feed_path: str, table: str, rejec
                                                      for f in schemas.PRICE_FEED.fields]), raw)
     quality.check_gate(gate, "trades")
     return load_trades(spark, feed_path, table, reject_path)
+
+
+# Reference SQL (DuckDB): rows offered by each feed and rows its load stores
+# (lines whose texts fit their columns).
+LOAD_RECONCILE_SQL = """
+WITH counts AS (
+    SELECT 'stock_prices' AS table_name, CAST(count(*) AS BIGINT) AS rows_offered,
+           CAST(count(*) FILTER (WHERE ticker IS NULL OR length(ticker) <= 10) AS BIGINT) AS rows_stored
+    FROM price_bars
+    UNION ALL
+    SELECT 'portfolio_transactions', CAST(count(*) AS BIGINT),
+           CAST(count(*) FILTER (WHERE (user_id IS NULL OR length(user_id) <= 20)
+                                   AND (ticker IS NULL OR length(ticker) <= 10)
+                                   AND (action IS NULL OR length(action) <= 10)) AS BIGINT)
+    FROM trade_ledger
+)
+SELECT table_name, rows_offered, rows_stored, rows_offered = rows_stored AS matches FROM counts"""
