@@ -349,9 +349,10 @@ def _export_type(column: str):
 
 # -- incremental staging ------------------------------------------------------------------
 
-# Load time that splits the feeds into an older table and a newer batch in the
-# merge jobs below.
-MERGE_CUTOFF = "2024-10-01 00:00:00"
+# Load time (UTC) that splits the feeds into an older table and a newer batch
+# in the merge jobs below; the explicit offset keeps it independent of the
+# session time zone.
+MERGE_CUTOFF = "2024-10-01 00:00:00+00:00"
 
 
 def _run_day(df: DataFrame) -> DataFrame:
