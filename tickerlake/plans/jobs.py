@@ -19,7 +19,7 @@ from tickerlake.operators import incremental, marts, monitors, positions, qualit
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.warehouse import Warehouse
-from tickerlake.session import job_root, table_path
+from tickerlake.session import job_root, materialize, table_path
 from tickerlake import schemas
 from tickerlake.sources import feeds, files, messages
 from tickerlake.streaming import ingest as stream_ingest
@@ -110,12 +110,18 @@ def _portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fct_daily_portfolio_value(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
 
 
+def _stored_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The latest-date filter reads the table twice (its maximum, then its
+    # rows); storing the mart once keeps that from rebuilding it twice.
+    return materialize(_portfolio_value(spark, data_dir))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.latest_snapshot(_portfolio_value(spark, data_dir))
+    return monitors.latest_snapshot(_stored_portfolio_value(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.top_users(_portfolio_value(spark, data_dir))
+    return monitors.top_users(_stored_portfolio_value(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
