@@ -302,3 +302,24 @@ ROW_COUNTS_SQL = _REFERENCE["row_counts"]
 DISTINCT_TICKERS_SQL = _REFERENCE["distinct_tickers"]
 DUPLICATE_BAR_KEYS_SQL = _REFERENCE["duplicate_bar_keys"]
 DUPLICATE_TRADE_KEYS_SQL = _REFERENCE["duplicate_trade_keys"]
+
+
+def _model_counts_sql() -> str:
+    from tickerlake.operators import positions
+    from tickerlake.operators.staging import STAGED_PRICES_CTE, STAGED_TRADES_CTE
+
+    return ("WITH" + STAGED_PRICES_CTE + "," + STAGED_TRADES_CTE + positions.END_OF_DAY_CTE
+            + positions.MARK_TO_CLOSE_CTE + """
+SELECT 'stg_stock_prices' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_prices
+UNION ALL SELECT 'stg_portfolio_transactions', CAST(count(*) AS BIGINT) FROM stg_trades
+UNION ALL SELECT 'dim_users', CAST(count(DISTINCT user_id) AS BIGINT) FROM stg_trades
+UNION ALL SELECT 'dim_stocks', CAST(count(DISTINCT ticker) AS BIGINT) FROM stg_prices
+UNION ALL SELECT 'fct_daily_portfolio_value', CAST(count(*) AS BIGINT)
+          FROM (SELECT DISTINCT user_id, value_date FROM marked WHERE cumulative_shares > 0)
+UNION ALL SELECT 'fct_user_pnl', CAST(count(*) AS BIGINT)
+          FROM eod e JOIN stg_prices p ON e.ticker = p.ticker AND e.transaction_date = p.price_date
+          WHERE e.cumulative_shares >= 0""")
+
+
+# Row counts of the six rebuilt models.
+MODEL_COUNTS_SQL = _model_counts_sql()

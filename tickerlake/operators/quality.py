@@ -524,3 +524,39 @@ VALIDATE_INPUTS_SQL = (
     _suite_sql("price_bars", "prices", price_checks(), FEED_PRICE_COLUMNS, {"open", "high", "low", "close"})
     + "\nUNION ALL\n"
     + _suite_sql("trade_ledger", "trades", trade_checks(), FEED_TRADE_COLUMNS, {"shares", "price", "value"}))
+
+
+# Per suite and overall: checks passed, checks run, and the verdict.
+VALIDATION_REPORT_SQL = """
+WITH results AS (""" + VALIDATE_INPUTS_SQL + """),
+per_suite AS (
+    SELECT suite, CAST(count(*) FILTER (WHERE success) AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total
+    FROM results GROUP BY suite
+    UNION ALL
+    SELECT 'overall', CAST(count(*) FILTER (WHERE success) AS BIGINT), CAST(count(*) AS BIGINT) FROM results
+)
+SELECT suite, passed, total, CASE WHEN passed = total THEN 'PASSED' ELSE 'FAILED' END AS status FROM per_suite"""
+
+
+def _price_profile_sql() -> str:
+    cols = FEED_PRICE_COLUMNS
+    doubles = {"open", "high", "low", "close"}
+
+    def missing(c):
+        nan = f" OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%'" if c in doubles else ""
+        return f"(CASE WHEN {c} IS NULL{nan} THEN 1 ELSE 0 END)"
+
+    # NaN is spelled out as text so that every NaN counts as one value.
+    keyed = ", ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    return f"""
+WITH per_ticker AS (SELECT ticker, CAST(count(*) AS BIGINT) AS n FROM price_bars WHERE ticker IS NOT NULL GROUP BY ticker)
+SELECT CAST(count(*) AS BIGINT) AS row_count,
+       (SELECT list(ticker ORDER BY ticker) FROM per_ticker) AS tickers,
+       min(date) AS first_date, max(date) AS last_date,
+       CAST(coalesce(sum({' + '.join(missing(c) for c in cols)}), 0) AS BIGINT) AS null_cells,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keyed} FROM price_bars)) AS BIGINT) AS duplicate_rows,
+       (SELECT map_from_entries(list(struct_pack(k := ticker, v := n))) FROM per_ticker) AS rows_per_ticker
+FROM price_bars"""
+
+
+PRICE_PROFILE_SQL = _price_profile_sql()

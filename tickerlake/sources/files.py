@@ -76,3 +76,21 @@ def normalize_bars(histories: dict[str, DataFrame | None]) -> DataFrame:
     if merged.isEmpty():
         raise ValueError("every price history is empty")
     return merged.orderBy("date", "ticker")
+
+
+
+def _exported_feeds_sql() -> str:
+    from tickerlake.operators.staging import RAW_PRICES_CTE, RAW_TRADES_CTE
+
+    return "WITH" + RAW_PRICES_CTE + "," + RAW_TRADES_CTE + """
+SELECT 'prices' AS feed, date, ticker, open, high, low, close, volume,
+       CAST(NULL AS VARCHAR) AS user_id, CAST(NULL AS BIGINT) AS shares, CAST(NULL AS DECIMAL(10,2)) AS price,
+       CAST(NULL AS VARCHAR) AS action, CAST(NULL AS DECIMAL(15,2)) AS value
+FROM raw_prices
+UNION ALL
+SELECT 'trades', date, ticker, NULL, NULL, NULL, NULL, NULL, user_id, shares, price, action, value
+FROM raw_trades"""
+
+
+# Both conformed feeds in the shape of the CSV hand-off read back.
+EXPORTED_FEEDS_SQL = _exported_feeds_sql()
