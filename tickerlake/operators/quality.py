@@ -560,3 +560,58 @@ FROM price_bars"""
 
 
 PRICE_PROFILE_SQL = _price_profile_sql()
+
+
+def _model_tests_sql() -> str:
+    """Reference SQL (DuckDB) for the 39 model tests, each model built by its
+    own reference query."""
+    from tickerlake.operators import marts
+    from tickerlake.operators.staging import STAGED_PRICES_SQL, STAGED_TRADES_SQL
+
+    models = {
+        "stg_stock_prices": STAGED_PRICES_SQL,
+        "stg_portfolio_transactions": STAGED_TRADES_SQL,
+        "dim_users": marts.DIM_USERS_REFERENCE_SQL,
+        "dim_stocks": marts.DIM_STOCKS_REFERENCE_SQL,
+        "fct_daily_portfolio_value": marts.DAILY_PORTFOLIO_VALUE_REFERENCE_SQL,
+        "fct_user_pnl": marts.USER_PNL_REFERENCE_SQL,
+    }
+    not_null = {
+        "stg_stock_prices": ["price_date", "ticker", "open_price", "high_price", "low_price", "close_price", "volume"],
+        "stg_portfolio_transactions": ["transaction_date", "user_id", "ticker", "transaction_type", "shares_traded",
+                                       "price_per_share", "trade_value"],
+        "dim_users": ["user_id", "first_trade_date", "last_trade_date", "total_trades", "unique_stocks_traded"],
+        "dim_stocks": ["ticker", "avg_close_price", "trading_days"],
+        "fct_daily_portfolio_value": ["user_id", "value_date", "total_portfolio_value", "stocks_held"],
+        "fct_user_pnl": ["user_id", "ticker", "value_date", "total_pnl", "shares_held"],
+    }
+    watch = "(SELECT ticker FROM watchlist)"
+    row_tests = {
+        "stg_stock_prices": [
+            ("accepted_values", "'ticker'", f"ticker IS NOT NULL AND ticker NOT IN {watch}"),
+            ("assert_high_gte_low", "NULL", "high_price < low_price"),
+            ("assert_prices_positive", "NULL",
+             "coalesce(open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0, false)")],
+        "stg_portfolio_transactions": [
+            ("accepted_values", "'ticker'", f"ticker IS NOT NULL AND ticker NOT IN {watch}"),
+            ("accepted_values", "'transaction_type'",
+             "transaction_type IS NOT NULL AND transaction_type NOT IN ('BUY', 'SELL')")],
+        "fct_daily_portfolio_value": [("assert_no_negative_portfolio_value", "NULL", "total_portfolio_value < 0")],
+    }
+    unique = {"dim_users": "user_id", "dim_stocks": "ticker"}
+    parts = []
+    for model, sql in models.items():
+        source = f"({sql}) AS m"
+        tests = [("not_null", f"'{c}'", f"{c} IS NULL") for c in not_null[model]] + row_tests.get(model, [])
+        for test, column, cond in tests:
+            parts.append(f"SELECT '{model}' AS model, '{test}' AS test, CAST({column} AS VARCHAR) AS \"column\", "
+                         f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS failures, "
+                         f"count(*) FILTER (WHERE {cond}) = 0 AS success FROM {source}")
+        if model in unique:
+            c = unique[model]
+            parts.append(f"SELECT '{model}', 'unique', '{c}', CAST(count(*) AS BIGINT), count(*) = 0 FROM "
+                         f"(SELECT {c} FROM {source} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    return "\nUNION ALL\n".join(parts)
+
+
+MODEL_TESTS_SQL = _model_tests_sql()
