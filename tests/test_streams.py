@@ -97,3 +97,15 @@ def test_live_trade_summary_matches_batch(spark, tmp_path, split_topics):
         ingest.drain([live.start_transaction_summary(spark, paths.staged, out, paths.checkpoint("s"))])
     batch_staged = stage_trades(messages.decode(all_msgs, messages.TRADES).rows)
     assert _bag(spark.read.parquet(out)) == _bag(monitors.transaction_summary(batch_staged))
+
+
+def test_both_feeds_report_a_run_and_then_nothing(spark, tmp_path):
+    sources = {messages.PRICES: os.path.join(SAMPLE, "bar_messages.parquet"),
+               messages.TRADES: os.path.join(SAMPLE, "trade_messages.parquet")}
+    root = str(tmp_path / "streams")
+    first = {r.feed: (r.rows_appended, r.rows_rejected) for r in ingest.run_feeds(spark, sources, root).collect()}
+    for feed, name in ((messages.PRICES, "bar_messages"), (messages.TRADES, "trade_messages")):
+        decoded = messages.decode(feeds.read_messages(spark, os.path.join(SAMPLE, f"{name}.parquet")), feed)
+        assert first[feed.name] == (decoded.rows.count(), decoded.rejects.count())
+    second = {r.feed: (r.rows_appended, r.rows_rejected) for r in ingest.run_feeds(spark, sources, root).collect()}
+    assert second == {"prices": (0, 0), "trades": (0, 0)}

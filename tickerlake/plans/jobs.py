@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -492,38 +493,14 @@ def ingest_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both consumers side by side, drain them, and report what each
-    appended and rejected in this run. One feed failing does not stop the other."""
-    counts = {}
-    running = {}
-    for feed in (messages.PRICES, messages.TRADES):
-        paths = _stream_paths(spark, data_dir, feed, "stream_both_feeds")
-        before = _sink_counts(spark, paths, feed)
-        try:
-            source = stream_ingest.message_stream(spark, table_path(data_dir, _TOPICS[feed.name]))
-            running[feed.name] = (paths, before, stream_ingest.start_ingest(source, feed, paths))
-        except Exception:
-            running[feed.name] = (paths, before, None)
-    for feed in (messages.PRICES, messages.TRADES):
-        paths, before, queries = running[feed.name]
-        if queries is not None:
-            try:
-                stream_ingest.drain(queries)
-            except Exception:
-                pass
-        after = _sink_counts(spark, paths, feed)
-        counts[feed.name] = (after[0] - before[0], after[1] - before[1])
-    rows = [(name, appended, rejected) for name, (appended, rejected) in counts.items()]
-    return spark.createDataFrame(rows, "feed string, rows_appended bigint, rows_rejected bigint")
-
-
-def _sink_counts(spark: SparkSession, paths, feed) -> tuple[int, int]:
-    raw = stream_ingest.read_sink(spark, paths.raw, stream_ingest.raw_stream_schema(feed)).count()
-    rejects = stream_ingest.read_sink(spark, paths.rejects, REJECT_SCHEMA).count()
-    return raw, rejects
-
-
-REJECT_SCHEMA = "feed string, partition int, offset bigint, value string, reason string"
+    """Run both consumers side by side from the earliest message, drain them,
+    and report what each appended and rejected. Every call is a first run
+    with its own stream folders."""
+    root = f"{job_root(spark, 'streams')}/stream_both_feeds/{uuid.uuid4().hex}"
+    return stream_ingest.run_feeds(spark, {
+        messages.PRICES: table_path(data_dir, _TOPICS["prices"]),
+        messages.TRADES: table_path(data_dir, _TOPICS["trades"]),
+    }, root)
 
 
 def stream_stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,69 @@ def write_messages(messages: DataFrame, sink: str, kafka: dict | None = None, to
          .write.format("kafka").options(**options).option("topic", topic).save())
     else:
         messages.select("value").write.mode("overwrite").text(sink)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for decoding, over the message tables registered as
+# views under their own names. DuckDB's JSON reader accepts bare NaN and
+# Infinity tokens, so those are recognised in the text and rejected.
+
+_BARE_NON_NUMBER = r"[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]"
+
+
+def _decode_sql(feed: Feed, table: str, prefix: str) -> tuple[str, str]:
+    """(CTEs ending in ``<prefix>_decoded`` with ``_reason``, reject query) for one feed."""
+    # Every JSON call is guarded by json_valid inside a CASE, so no reordering
+    # of filters by the SQL optimizer can apply it to malformed text.
+    fields = ", ".join(f"CASE WHEN json_valid(_text) THEN json_extract_string(_text, '$.{k}') END AS t_{k}"
+                       for k in feed.keys)
+    typed = []
+    for k in feed.keys:
+        t = f"t_{k}"
+        if k == "date":
+            typed.append(f"CASE WHEN regexp_full_match({t}, '{DATE_PATTERN[1:-1]}') "
+                         f"THEN TRY_CAST({t} AS TIMESTAMP) END AS {k}")
+        elif k in feed.texts:
+            typed.append(f"{t} AS {k}")
+        elif k in feed.counts:
+            typed.append(f"TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,18))) AS BIGINT) AS {k}")
+        else:
+            p, s = next((p, s) for name, p, s in feed.money if name == k)
+            typed.append(f"TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,18)), {s}) AS DECIMAL({p},{s})) AS {k}")
+    reasons = ["WHEN NOT ok THEN 'not a JSON object'"]
+    reasons += [f"WHEN NOT list_contains(keys, '{k}') THEN 'missing key {k}'" for k in feed.keys]
+    reasons += [f"WHEN t_{k} IS NULL THEN 'null {k}'" for k in feed.not_null]
+    for k in feed.keys:
+        if k in feed.texts:
+            continue
+        what = "malformed date" if k == "date" else f"{k} is not a number that fits"
+        reasons.append(f"WHEN t_{k} IS NOT NULL AND {k} IS NULL THEN '{what}'")
+    cte = f"""
+{prefix}_checked AS (
+    SELECT partition, "offset", value AS _text,
+           coalesce(json_valid(value), false) AND NOT regexp_matches(value, '{_BARE_NON_NUMBER}') AS ok
+    FROM {table}
+),
+{prefix}_objects AS (
+    SELECT partition, "offset", _text, CASE WHEN json_valid(_text) THEN json_keys(_text) END AS keys, {fields}
+    FROM {prefix}_checked WHERE ok AND CASE WHEN json_valid(_text) THEN json_type(_text) END = 'OBJECT'
+),
+{prefix}_parsed AS (
+    SELECT c.partition, c."offset", c._text, c.ok AND o.keys IS NOT NULL AS ok, o.* EXCLUDE (partition, "offset", _text)
+    FROM {prefix}_checked c LEFT JOIN {prefix}_objects o ON c.partition = o.partition AND c."offset" = o."offset"
+),
+{prefix}_typed AS (SELECT *, {', '.join(typed)} FROM {prefix}_parsed),
+{prefix}_decoded AS (SELECT *, CASE {' '.join(reasons)} END AS _reason FROM {prefix}_typed)"""
+    rejects = f"SELECT '{feed.name}' AS feed, partition, \"offset\", _text AS value, _reason AS reason FROM {prefix}_decoded WHERE _reason IS NOT NULL"
+    return cte, rejects
+
+
+BAR_DECODE_CTE, _BAR_REJECTS = _decode_sql(PRICES, "bar_messages", "bar")
+TRADE_DECODE_CTE, _TRADE_REJECTS = _decode_sql(TRADES, "trade_messages", "trade")
+
+DECODED_BARS_SQL = ("WITH" + BAR_DECODE_CTE + "\nSELECT partition, \"offset\", " + ", ".join(PRICES.keys)
+                    + " FROM bar_decoded WHERE _reason IS NULL")
+DECODED_TRADES_SQL = ("WITH" + TRADE_DECODE_CTE + "\nSELECT partition, \"offset\", " + ", ".join(TRADES.keys)
+                      + " FROM trade_decoded WHERE _reason IS NULL")
+MESSAGE_REJECTS_SQL = ("WITH" + BAR_DECODE_CTE + "," + TRADE_DECODE_CTE + "\n" + _BAR_REJECTS
+                       + "\nUNION ALL\n" + _TRADE_REJECTS)
