@@ -175,3 +175,34 @@ def test_gated_load_refuses_a_dirty_feed(spark, tmp_path):
 def test_expect_unique_lists_repeated_values(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
     assert [tuple(r) for r in quality.expect_unique(df, "k").collect()] == [("a", 2)]
+
+
+def test_second_night_stages_incrementally(spark, tmp_path):
+    # Clean copies of the sample feeds, delivered over two nights by load time.
+    prices = feeds.read_price_feed(spark, os.path.join(SAMPLE, "price_bars.parquet")).dropna()
+    prices = prices.where(~F.isnan("open") & ~F.isnan("high") & ~F.isnan("low") & (F.col("low") > 0)
+                          & (F.col("open") > 0) & (F.col("close") > 0) & (F.col("high") >= F.col("low")))
+    trades = feeds.read_trade_feed(spark, os.path.join(SAMPLE, "trade_ledger.parquet")).dropna()
+    trades = trades.where(F.col("action").isin("BUY", "SELL") & (F.col("shares") >= 1)
+                          & (F.col("price") >= 0.01) & (F.col("value") >= 0.01))
+    cutoff = F.lit("2024-10-01 00:00:00+00:00").cast("timestamp")
+    nights = []
+    for n, keep in enumerate([F.col("_loaded_at") < cutoff, F.lit(True)]):
+        folder = tmp_path / f"night{n}"
+        prices.where(keep).write.parquet(str(folder / "price_bars.parquet"))
+        trades.where(keep).write.parquet(str(folder / "trade_ledger.parquet"))
+        nights.append(folder)
+    every_ticker = prices.select("ticker").union(trades.select("ticker")).distinct()
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for folder in nights:
+        status = [r.status for r in batch.daily_batch_run(
+            spark, wh, str(folder / "price_bars.parquet"), str(folder / "trade_ledger.parquet"), every_ticker,
+            price_bounds=(1, 10**9), trade_bounds=(1, 10**9)).collect()]
+        assert status[:6] == ["PASSED"] * 6
+    staged = spark.read.parquet(wh.path("staging", "stg_stock_prices")).drop("month")
+    first = jobs.stage_prices(feeds.conform_prices(prices.where(F.col("_loaded_at") < cutoff)).rows)
+    mark = first.agg(F.max("price_date")).first()[0]
+    later = jobs.stage_prices(feeds.conform_prices(prices).rows).where(F.col("price_date") > F.lit(mark))
+    expected = first.unionByName(later)
+    assert Counter(tuple(r) for r in staged.select(*expected.columns).collect()) == \
+        Counter(tuple(r) for r in expected.collect())
