@@ -85,7 +85,7 @@ def test_ingest_gate_counts_missing_and_impossible(spark):
     assert got["prices"][2] is (nulls == 0 and bad == 0)
 
 
-@pytest.mark.parametrize("folder", [SAMPLE, ODD])
+@pytest.mark.parametrize("folder", [SAMPLE, ODD, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")])
 def test_profiles(spark, folder):
     prof = jobs.profile_prices(spark, folder).collect()[0]
     feed = feeds.read_price_feed(spark, os.path.join(folder, "price_bars.parquet"))
@@ -101,9 +101,10 @@ def test_profiles(spark, folder):
         assert abs(getattr(approx, c) - getattr(exact, c)) <= 0.05 * getattr(exact, c)
 
 
-def test_estimated_distinct_tickers_per_user(spark):
-    exact = {r.user_id: r.unique_stocks_traded for r in jobs.dim_users(spark, SAMPLE).collect()}
-    approx = {r.user_id: r.unique_stocks_traded for r in jobs.approx_dim_users(spark, SAMPLE).collect()}
+@pytest.mark.parametrize("folder", [SAMPLE, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), ODD])
+def test_estimated_distinct_tickers_per_user(spark, folder):
+    exact = {r.user_id: r.unique_stocks_traded for r in jobs.dim_users(spark, folder).collect()}
+    approx = {r.user_id: r.unique_stocks_traded for r in jobs.approx_dim_users(spark, folder).collect()}
     assert exact.keys() == approx.keys()
     for u, n in exact.items():
         assert approx[u] == n if n < 20 else abs(approx[u] - n) <= 0.05 * n
