@@ -207,3 +207,13 @@ def test_second_night_stages_incrementally(spark, tmp_path):
     expected = first.unionByName(later)
     assert Counter(tuple(r) for r in staged.select(*expected.columns).collect()) == \
         Counter(tuple(r) for r in expected.collect())
+
+
+def test_missing_feed_fails_the_nightly_run_before_any_write(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    status = batch.daily_batch_run(spark, wh, str(tmp_path / "absent.parquet"),
+                                   os.path.join(SAMPLE, "trade_ledger.parquet"), jobs.watchlist(spark, SAMPLE),
+                                   price_bounds=(1, 10**9), trade_bounds=(1, 10**9))
+    assert [r.status for r in status.collect()] == ["FAILED"] + ["SKIPPED"] * 6
+    assert not os.path.exists(str(tmp_path / "wh" / "raw"))
+    assert not os.path.exists(str(tmp_path / "wh" / "staging"))
