@@ -146,10 +146,8 @@ def test_end_of_day_keeps_the_day_total(trades):
     assert eod[("u3", "AAPL", "2024-01-02")] == (-3, 1)
 
 
-def test_a_large_group_of_copies(spark, monkeypatch):
-    # Made-up ledger: 250,001 identical buys of 2 shares on one day (three
-    # expansion pieces), then one sell the next day. The day counts as hot.
-    monkeypatch.setattr(positions, "HOT_KEY_ROWS", 100_000)
+def test_a_large_group_of_copies(spark):
+    # Made-up ledger: 250,001 identical buys of 2 shares on one day, then one sell the next day.
     n = 250_001
     buys = spark.range(n).select(
         F.lit(dt.date(2024, 1, 2)).alias("transaction_date"), F.lit("u9").alias("user_id"),
@@ -170,22 +168,19 @@ def test_a_large_group_of_copies(spark, monkeypatch):
     assert ledger.agg(F.min("cash_after")).first()[0] == Decimal(-2 * n)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_both_copy_plans_agree(spark, monkeypatch, folder):
-    import os
-    from collections import Counter
-
-    from tickerlake.plans import jobs
-
-    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    trades, prices = jobs.staged_trades(spark, path), jobs.staged_prices(spark, path)
-
-    def results():
-        return [Counter(tuple(r) for r in df.collect()) for df in (
-            positions.running_book(trades), signals.cash_ledger(trades),
-            signals.trade_rule_audit(trades, prices))]
-
-    plain = results()
-    # Every key counts as hot: copies collapse map-side and expand at the end.
-    monkeypatch.setattr(positions, "HOT_KEY_ROWS", 1)
-    assert results() == plain
+def test_a_hot_account_is_spread_over_tasks(spark):
+    # Made-up ledger: one account holds half of all trades, all on one day.
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("u"), F.col("id") % 50)).alias("user_id"),
+        F.lit(dt.date(2024, 1, 2)).alias("day"), (F.col("id") % 997).alias("amount"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = positions.numbered_totals(rows, ["user_id"], "day", [F.col("amount")], ["amount"])
+        tasks = got.where("user_id = 'hot'").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+    total = 0
+    for r in got.where("user_id = 'hot'").orderBy("amount", "running_amount").collect():
+        total += r.amount
+        assert r.running_amount == total

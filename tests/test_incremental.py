@@ -49,7 +49,8 @@ def test_runs_one_by_one_equal_the_replay(spark, tmp_path):
     assert _bag(stored) == _bag(replay)
     # The late 01-03 bar and the restated 01-05 bar are lost until a full refresh.
     full = stage_prices(raw)
-    gap = incremental.incremental_gap(full, stored)
+    runs = stage_prices(raw.drop("_loaded_at"), carry=("_run",))
+    gap = incremental.incremental_gap(runs, "_run", "price_date")
     assert sorted((r.ticker, str(r.price_date)) for r in gap.collect()) == [("AAPL", "2024-01-05"),
                                                                          ("NVDA", "2024-01-03")]
     assert gap.count() == full.count() - stored.count()

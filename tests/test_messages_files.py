@@ -118,12 +118,27 @@ def test_export_feed_csv_reads_back_both_feeds(spark):
 
 def test_normalize_bars_drops_the_zone(spark):
     # Made-up histories in the download's shape.
-    a = spark.createDataFrame([("2024-01-02 00:00:00-05:00", 1.0, 2.0, 0.5, 1.5, 100, 0.0)],
-                              "Date string, Open double, High double, Low double, Close double, Volume bigint, Dividends double")
-    empty = a.limit(0)
-    merged = files.normalize_bars({"AAA": a, "BBB": None, "CCC": empty})
+    a = spark.createDataFrame([("AAA", "2024-01-02 00:00:00-05:00", 1.0, 2.0, 0.5, 1.5, 100, 0.0)],
+                              "Ticker string, Date string, Open double, High double, Low double, Close double, Volume bigint, Dividends double")
+    merged = files.normalize_bars(a)
     assert merged.collect() == [(dt.datetime(2024, 1, 2), "AAA", 1.0, 2.0, 0.5, 1.5, 100)]
     with pytest.raises(ValueError):
-        files.normalize_bars({"BBB": None})
-    with pytest.raises(ValueError):
-        files.normalize_bars({"CCC": empty})
+        files.normalize_bars(a.limit(0))
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    texts = ["a\nb", "a\rb", "\r\n", "\\N", "\\\\N", "\\n", "\\", "", " ", '"', '",\\"', "a\0b\\0", None, "\\\n\\\\r"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    files.write_csv(df, str(tmp_path / "texts"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "texts"), df.schema).collect())) == list(enumerate(texts))
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up messages: a good one, then the same with more behind it.
+    good = '{"date": "2024-01-02", "ticker": "AAA", "open": 1, "high": 1, "low": 1, "close": 1, "volume": 5}'
+    rows = [(0, i, v) for i, v in enumerate([good, good + " junk", good + '{"a":1}', good + "," + good, " " + good + " ", "[" + good + "]", good + "] [" + good, good + "} " + good[:-1]])]
+    decoded = messages.decode(spark.createDataFrame(rows, "partition int, offset bigint, value string"), messages.PRICES)
+    assert sorted(r.offset for r in decoded.rows.collect()) == [0, 4]
+    assert sorted(r.offset for r in decoded.rejects.collect()) == [1, 2, 3, 5, 6, 7]
+    plan = decoded.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tickerlake.operators import marts
 from tickerlake.plans import jobs
 
 SAMPLE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -34,14 +35,14 @@ def test_plan_stays_in_the_jvm_without_cartesian_joins(spark, name):
 
 
 def test_staging_pushes_filters_and_prunes_columns(spark):
-    plan = _plan(jobs.dim_users(spark, SAMPLE))
+    plan = _plan(marts.dim_users(jobs.staged_trades(spark, SAMPLE)))
     assert "PushedFilters: [IsNotNull(date), IsNotNull(user_id), IsNotNull(ticker)]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "_loaded_at" not in scan
 
 
 def test_user_pnl_shuffles_day_totals_not_trades(spark):
-    plan = _plan(jobs.fct_user_pnl(spark, SAMPLE))
+    plan = _plan(marts.fct_user_pnl(jobs.staged_trades(spark, SAMPLE), jobs.staged_prices(spark, SAMPLE)))
     # The trades meet the first exchange only after a map-side partial aggregation.
     lines = plan.splitlines()
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line)

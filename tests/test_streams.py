@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import monitors
 from tickerlake.operators.staging import stage_prices, stage_trades
+from tickerlake.plans import jobs
 from tickerlake.sources import feeds, messages
 from tickerlake.streaming import ingest
 from tickerlake.streaming import monitors as live
@@ -58,7 +59,7 @@ def test_ingest_survives_a_restart(spark, tmp_path, split_topics, feed):
     rejects = spark.read.parquet(paths.rejects)
     assert _bag(rejects, ["partition", "offset"]) == _bag(expected.rejects, ["partition", "offset"])
     assert table.where(F.col("consumed_at").isNull()).count() == 0
-    assert table.where(F.second("consumed_at") != F.second("consumed_at")).count() == 0
+    assert table.where(F.col("consumed_at") != F.date_trunc("second", "consumed_at")).count() == 0
 
 
 def test_stream_staging_and_live_monitors_match_batch(spark, tmp_path, split_topics):
@@ -109,3 +110,15 @@ def test_both_feeds_report_a_run_and_then_nothing(spark, tmp_path):
         assert first[feed.name] == (decoded.rows.count(), decoded.rejects.count())
     second = {r.feed: (r.rows_appended, r.rows_rejected) for r in ingest.run_feeds(spark, sources, root).collect()}
     assert second == {"prices": (0, 0), "trades": (0, 0)}
+
+
+def test_jobs_resume_and_accept_an_empty_topic(spark, tmp_path):
+    for topic, source in (("bar_messages", "bar_messages"), ("trade_messages", "trade_messages")):
+        spark.read.parquet(os.path.join(SAMPLE, f"{source}.parquet")).limit(0).write.parquet(str(tmp_path / "none" / f"{topic}.parquet"))
+        spark.read.parquet(os.path.join(SAMPLE, f"{source}.parquet")).limit(50).write.parquet(str(tmp_path / "some" / f"{topic}.parquet"))
+    none, some = str(tmp_path / "none"), str(tmp_path / "some")
+    for job in (jobs.ingest_bar_stream, jobs.stream_data_freshness, jobs.stream_transaction_summary, jobs.stream_price_anomalies):
+        assert job(spark, none).count() == 0
+    first = {r.feed: r.rows_appended + r.rows_rejected for r in jobs.stream_both_feeds(spark, some).collect()}
+    again = {r.feed: r.rows_appended + r.rows_rejected for r in jobs.stream_both_feeds(spark, some).collect()}
+    assert first == {"prices": 50, "trades": 50} and again == {"prices": 0, "trades": 0}

@@ -7,13 +7,15 @@ JOB is a function of :mod:`tickerlake.plans.jobs` (for example
 ``fct_user_pnl`` or ``daily_batch_run``). INPUT_FOLDER holds the feed tables.
 The result is written as Parquet to OUTPUT_FOLDER (replacing it), or its
 first rows are shown when no output is given. Spark settings come from the
-usual ``spark-submit`` options or ``spark-defaults.conf``.
+usual ``spark-submit`` options or ``spark-defaults.conf``. The exit status is 1
+when input validation or a step of the nightly batch has failed.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,10 @@ _NOT_JOBS = {"loaded_prices", "loaded_trades", "staged_prices", "staged_trades",
              "replayed_prices", "replayed_trades"}
 
 
+# Jobs whose rows say whether they passed.
+_VERDICTS = {"validation_report", "daily_batch_run"}
+
+
 def available_jobs() -> dict:
     """Every public job: name -> function of (spark, input folder)."""
     found = {}
@@ -52,12 +58,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"tickerlake-{args.job}").getOrCreate()
+    logging.basicConfig(level=logging.INFO)
     result = registry[args.job](spark, args.input)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(20, truncate=False)
-    return 0
+    return int(args.job in _VERDICTS and not result.where("status = 'FAILED'").isEmpty())
 
 
 if __name__ == "__main__":

@@ -96,44 +96,30 @@ def schema_sync(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataF
     return keyed_upsert(align(target, updates.schema), updates, keys)
 
 
-def replay_runs(staged: DataFrame, run_col: str, date_col: str) -> DataFrame:
-    """The staged table after applying nightly runs in ``run_col`` order.
-
-    Equivalent to running them one by one: a run keeps rows dated after the
-    latest date of every earlier run (all rows when nothing came before).
-    Because kept rows are always newer than the table, the merge never
-    replaces an old row, so the result is the union of the kept rows. The
-    per-run marks come from a window over one row per run day, a table
-    bounded by the calendar, broadcast back after a size check.
-    """
+def _against_marks(staged: DataFrame, run_col: str, date_col: str) -> DataFrame:
+    """Each row with ``_kept``: whether its nightly run takes it, that is, whether
+    it is dated after the latest date of every earlier run."""
     per_run = staged.groupBy(run_col).agg(F.max(date_col).alias("_run_max"))
     before = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select(run_col, F.max("_run_max").over(before).alias("_mark"))
-    joined = staged.join(small_side(marks), run_col, "inner")
-    kept = joined.where(F.col("_mark").isNull() | (F.col(date_col) > F.col("_mark")))
-    return kept.drop(run_col, "_mark")
+    newer = F.col("_mark").isNull() | (F.col(date_col) > F.col("_mark"))
+    return staged.join(marks, run_col, "inner").withColumn("_kept", newer).drop(run_col, "_mark")
 
 
-def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``left EXCEPT ALL right``: a row occurring n times in ``left`` and m
-    times in ``right`` occurs max(n - m, 0) times; NULLs compare equal.
+def replay_runs(staged: DataFrame, run_col: str, date_col: str) -> DataFrame:
+    """The staged table after applying nightly runs in ``run_col`` order.
 
-    Both sides are counted per distinct row (combined map-side), the counts
-    are joined, and the surplus is expanded again in bounded pieces, so a
-    row repeated a huge number of times never becomes one large array.
+    Equivalent to running them one by one: kept rows are always newer than the
+    table, so the merge never replaces an old row and the result is the union
+    of the kept rows. The per-run marks come from a window over one row per run
+    day, a table bounded by the calendar.
     """
-    cols = left.columns
-    a = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    b = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
-    joined = a.join(b, _same_key(a, b, cols), "left").select(
-        *[a[c] for c in cols], (a["_a"] - F.coalesce(b["_b"], F.lit(0))).alias("_n"))
-    return positions.expand_copies(joined.where(F.col("_n") > 0), "_n", "_k").select(*cols)
+    return _against_marks(staged, run_col, date_col).where("_kept").drop("_kept")
 
 
-def incremental_gap(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Rows of the full refresh the incremental result lacks, as a multiset
-    difference (NULLs equal)."""
-    return multiset_difference(full, incremental)
+def incremental_gap(staged: DataFrame, run_col: str, date_col: str) -> DataFrame:
+    """Staged rows that the nightly runs leave out, compared with a full refresh."""
+    return _against_marks(staged, run_col, date_col).where("not _kept").drop("_kept")
 
 
 # -- stored tables -------------------------------------------------------------------
@@ -183,12 +169,10 @@ def rewrite_months(spark: SparkSession, path: str, merged: DataFrame, date_col:
     scratch = _scratch(path)
     with_month(merged, date_col).write.mode("overwrite").partitionBy(MONTH).parquet(scratch)
     staged_copy = spark.read.parquet(scratch)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged_copy.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        (staged_copy.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(path))
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         _remove(spark, scratch)
 
 

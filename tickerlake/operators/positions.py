@@ -2,23 +2,10 @@
 
 A running sum over one account's whole history is a prefix sum, and a naive
 window partitioned by ``(user_id, ticker)`` puts a hot account's whole history
-in one task. Here every running total is split in two levels instead:
-
-1. **Within a day.** The trades are hashed once on ``(entity..., day)`` and a
-   window partitioned the same way sums the day's earlier trades.
-2. **Between days.** Day totals, combined map-side before their own small
-   shuffle, feed a window over one row per entity and trading day that
-   gives each day's opening balance; it is joined back on the day key. A
-   partition of that window is bounded by the length of the calendar, not by
-   how active the account is, and the join back is broadcast by adaptive
-   execution only when the day-level table turns out small.
-3. **Hot keys.** The day totals are written out first, which also shows
-   whether any ``(entity..., day)`` key holds a huge number of rows. If one
-   does, whole-row copies collapse into one counted row map-side before the
-   shuffle (so a group of copies never reaches one task whole) and are
-   expanded again at the end in bounded pieces (:func:`expand_copies`), copy
-   ``k`` carrying the total through its own position. The result is the same
-   either way.
+in one task. Here the trades are put in order and cut into slices of about
+equal size (:func:`running_totals`), wherever an account, a day or a group of
+copies may begin or end. Each slice is summed on its own; an account that goes
+on in the next slice carries its total over.
 
 End-of-day figures need only the day totals, so :func:`day_end_totals`
 reduces the trades map-side before any shuffle.
@@ -60,26 +47,7 @@ def _side_value(side: str) -> Column:
     return F.when(F.col("transaction_type") == side, v).otherwise(F.lit(0).cast(schemas.STAGED_MONEY))
 
 
-# Copies of one row expand in pieces of at most this many, so no array built
-# by the expansion grows with the size of a group of copies.
-COPY_PIECE = 100_000
-
-
-def expand_copies(df: DataFrame, count_col: str, index_col: str) -> DataFrame:
-    """One row per copy: a row counted ``n`` times becomes ``n`` rows numbered
-    1..n in ``index_col``. The numbers are generated in pieces of
-    ``COPY_PIECE``, streaming, so even a group holding a large share of the
-    table never builds a large array."""
-    n = F.col(count_col).cast("long")
-    piece = F.col("_piece")
-    pieces = df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                          F.floor((n - 1) / COPY_PIECE).cast("long"))))
-    first = piece * COPY_PIECE + 1
-    last = F.least(n, (piece + 1) * COPY_PIECE)
-    return pieces.withColumn(index_col, F.explode(F.sequence(first, last))).drop("_piece")
-
-
-def combine3(*parts: Column) -> Column:
+def combine(*parts: Column) -> Column:
     """Sum of the non-NULL parts; NULL only when every part is NULL."""
     all_null = None
     total = F.lit(0)
@@ -89,88 +57,41 @@ def combine3(*parts: Column) -> Column:
     return F.when(all_null, F.lit(None)).otherwise(total)
 
 
-def collapse_copies(rows: DataFrame, measures: list[str]) -> DataFrame:
-    """Identical rows as one row with their count ``_n`` and count-weighted
-    measures ``_w_<m>``. The count is combined map-side before the shuffle,
-    so every task sends at most one row per group of copies."""
-    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.select("*", *[(F.col(m) * F.col("_n")).alias(f"_w_{m}") for m in measures])
-
-
-# A single (entity, day) key holding at least this many rows is hot: its rows
-# take the plan that collapses whole-row copies map-side before the shuffle.
-HOT_KEY_ROWS = 1_000_000
-
-
-def day_totals(rows: DataFrame, grain: list[str], weights: dict[str, Column]) -> DataFrame:
-    """Per ``grain`` key: its row count ``_rows`` and each measure's total
-    ``_day_<m>``, combined map-side, then written once to the shared folder
-    and read back. The table is small (one row per key), cuts the lineage,
-    and tells the caller whether any key is hot before the rows themselves
-    are shuffled."""
-    return materialize(rows.groupBy(*grain).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(w).alias(f"_day_{m}") for m, w in weights.items()]))
-
+def numbered_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
+                    measures: list[str]) -> DataFrame:
+    """:func:`running_totals` with a column ``_row`` that tells copies apart.
 
-def has_hot_key(totals: DataFrame) -> bool:
-    """Whether some key of a :func:`day_totals` table holds a hot share of rows."""
-    return not totals.where(F.col("_rows") >= HOT_KEY_ROWS).isEmpty()
-
-
-def day_openings(totals: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:
-    """Per ``(entity..., day)``: each measure's sum over the entity's earlier
-    days (``_open_<m>``, NULL on its first day), from a day-level table. A
-    partition of this window holds one row per day of one entity."""
-    grain = entity + [day]
-    if set(totals.columns) - set(grain) - {"_rows"} - {f"_day_{m}" for m in measures}:
-        totals = totals.groupBy(*grain).agg(*[F.sum(f"_day_{m}").alias(f"_day_{m}") for m in measures])
-    before = Window.partitionBy(*entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        *grain, *[F.sum(f"_day_{m}").over(before).alias(f"_open_{m}") for m in measures])
-
-
-def weighted_rows(df: DataFrame, measures: list[str], grain: list[str], hot: bool) -> DataFrame:
-    """The rows of ``df`` hashed on ``grain``, each with a copy count ``_n`` and
-    count-weighted measures ``_w_<m>``.
-
-    Normally every row is its own group (``_n = 1``) and the rows are
-    shuffled once. When a key is hot, whole-row copies are first collapsed
-    map-side (:func:`collapse_copies`), so a huge group of copies is reduced
-    before any shuffle and never reaches one task whole.
+    The rows are range-partitioned by entity, day, ``order`` and row number and
+    stored with the number of their slice, so any entity, day or group of
+    copies may be spread over many tasks. Only the entity that goes on from one
+    slice to the next needs a carry: at most one row per slice, which is what
+    gets broadcast.
     """
-    if hot:
-        return collapse_copies(df, measures).repartition(*grain)
-    return df.repartition(*grain).select(
-        "*", F.lit(1).cast("long").alias("_n"), *[F.col(m).alias(f"_w_{m}") for m in measures])
+    along = [F.col(day), *order, F.col("_row")]
+    placed = materialize(df.withColumn("_row", F.monotonically_increasing_id())
+                         .repartitionByRange(*[F.col(c) for c in entity], *along)
+                         .withColumn("_slice", F.spark_partition_id()))
+    part = ["_slice", *entity]
+    so_far = Window.partitionBy(*part).orderBy(*along).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = Window.partitionBy(*entity).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (placed.groupBy(*part).agg(*[F.sum(m).alias(f"_sum_{m}") for m in measures])
+               .select(*part, F.lag("_slice").over(slices).alias("_last"),
+                       *[F.sum(f"_sum_{m}").over(earlier).alias(f"_carried_{m}") for m in measures])
+               .where(F.col("_last").isNotNull()))
+    rows = placed.select("*", *[F.sum(m).over(so_far).alias(f"_own_{m}") for m in measures])
+    return rows.join(F.broadcast(carried), part, "left").select(
+        *df.columns, "_row",
+        *[combine(F.col(f"_carried_{m}"), F.col(f"_own_{m}")).alias(f"running_{m}") for m in measures])
 
 
 def running_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
                    measures: list[str]) -> DataFrame:
     """Add ``running_<m>`` for every measure column ``m``: its sum over this row
     and every earlier row of the same entity, rows ordered by ``day`` then
-    ``order``. A sum over only NULLs is NULL, as in SQL.
-
-    ``order`` must separate rows that differ, so that rows it ties are
-    whole-row copies. Day totals are combined map-side and written out; the
-    rows are hashed once on ``(entity..., day)`` and a window sums the day's
-    earlier rows. When a key is hot, copies are collapsed map-side first and
-    expanded again at the end, copy ``k`` carrying the sum through its own
-    position; the result is the same either way.
-    """
-    grain = entity + [day]
-    totals = day_totals(df, grain, {m: F.col(m) for m in measures})
-    hot = has_hot_key(totals)
-    openings = day_openings(totals, entity, day, measures)
-    rows = weighted_rows(df, measures, grain, hot)
-    prior = Window.partitionBy(*grain).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    intraday = rows.select("*", *[F.sum(f"_w_{m}").over(prior).alias(f"_prior_{m}") for m in measures])
-    joined = intraday.join(openings, grain, "inner")
-    copies = expand_copies(joined, "_n", "_k") if hot else joined.withColumn("_k", F.lit(1))
-    return copies.select(
-        *df.columns,
-        *[combine3(F.col(f"_open_{m}"), F.col(f"_prior_{m}"), F.col("_k") * F.col(m)).alias(f"running_{m}")
-          for m in measures])
+    ``order``. A sum over only NULLs is NULL, as in SQL. Rows that ``order``
+    ties must be whole-row copies; each takes its own turn."""
+    return numbered_totals(df, entity, day, order, measures).drop("_row")
 
 
 def day_end_totals(df: DataFrame, entity: list[str], day: str, measures: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans.warehouse import MARTS, RAW, STAGING, Warehouse
 from tickerlake.sources import feeds
 
+log = logging.getLogger(__name__)
+
+
 def build_marts_from(wh: Warehouse, prices: DataFrame, trades: DataFrame) -> dict[str, DataFrame]:
     """Build the four marts from staged tables and store each in the mart layer.
 
@@ -135,6 +140,7 @@ def daily_batch_run(spark: SparkSession, wh: Warehouse, price_path: str, trade_p
         try:
             ok = actions[step]()
         except Exception:
+            log.exception("step %s failed", step)
             ok = False
         status[step] = "PASSED" if ok else "FAILED"
         failed = not ok

@@ -10,16 +10,16 @@ write tables keep them under :func:`tickerlake.session.job_root`.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
+import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import incremental, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
-from tickerlake.plans.warehouse import Warehouse
+from tickerlake.plans.warehouse import MARTS, STAGING, Warehouse
 from tickerlake.session import job_root, materialize, table_path
 from tickerlake import schemas
 from tickerlake.sources import feeds, files, messages
@@ -27,6 +27,9 @@ from tickerlake.streaming import ingest as stream_ingest
 from tickerlake.streaming import monitors as stream_monitors
 
 
+log = logging.getLogger(__name__)
+
+
 # -- inputs -----------------------------------------------------------------
 
 def loaded_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +54,21 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_watchlist(spark, table_path(data_dir, "watchlist"))
 
 
+def _store(spark: SparkSession, data_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one model's table and return it read back."""
+    return Warehouse(spark, job_root(spark, name, data_dir)).materialize(df, layer, name)
+
+
 # -- staging ------------------------------------------------------------------
 
 def stg_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged daily bars from the batch price feed."""
-    return staged_prices(spark, data_dir)
+    """Staged daily bars from the batch price feed, stored as a table."""
+    return _store(spark, data_dir, STAGING, "stg_stock_prices", staged_prices(spark, data_dir))
 
 
 def stg_portfolio_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged trades from the batch trade feed."""
-    return staged_trades(spark, data_dir)
+    """Staged trades from the batch trade feed, stored as a table."""
+    return _store(spark, data_dir, STAGING, "stg_portfolio_transactions", staged_trades(spark, data_dir))
 
 
 # -- positions ------------------------------------------------------------------
@@ -85,19 +93,20 @@ def mark_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- marts ------------------------------------------------------------------------
 
 def dim_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_stocks(staged_prices(spark, data_dir))
+    return _store(spark, data_dir, MARTS, "dim_stocks", marts.dim_stocks(staged_prices(spark, data_dir)))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.dim_users(staged_trades(spark, data_dir))
+    return _store(spark, data_dir, MARTS, "dim_users", marts.dim_users(staged_trades(spark, data_dir)))
 
 
 def fct_daily_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fct_daily_portfolio_value(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+    return _store(spark, data_dir, MARTS, "fct_daily_portfolio_value", _portfolio_value(spark, data_dir))
 
 
 def fct_user_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fct_user_pnl(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+    return _store(spark, data_dir, MARTS, "fct_user_pnl",
+                  marts.fct_user_pnl(staged_trades(spark, data_dir), staged_prices(spark, data_dir)))
 
 
 # -- monitors -------------------------------------------------------------------
@@ -126,7 +135,7 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices, trades = staged_prices(spark, data_dir), staged_trades(spark, data_dir)
+    prices, trades = _staged_tables(spark, data_dir, "row_counts")
     return monitors.row_counts({
         "stg_stock_prices": prices,
         "stg_portfolio_transactions": trades,
@@ -183,24 +192,23 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the inputs, save every result as a timestamped JSON report, and
     return the per-suite summary (the job's verdict is its 'overall' row)."""
     results = validate_inputs(spark, data_dir)
-    quality.save_report(results, f"{job_root(spark, 'validation_report')}/reports")
+    quality.save_report(results, f"{job_root(spark, 'validation_report', data_dir)}/reports")
     return quality.validation_summary(results)
 
 
-def _model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    prices, trades = staged_prices(spark, data_dir), staged_trades(spark, data_dir)
-    return {
-        "stg_stock_prices": prices,
-        "stg_portfolio_transactions": trades,
-        "dim_users": marts.dim_users(trades),
-        "dim_stocks": marts.dim_stocks(prices),
-        "fct_daily_portfolio_value": marts.fct_daily_portfolio_value(trades, prices),
-        "fct_user_pnl": marts.fct_user_pnl(trades, prices),
-    }
+def _staged_tables(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Both staged tables, stored once for a job that reads them several times."""
+    wh = Warehouse(spark, job_root(spark, job, data_dir))
+    return (wh.materialize(staged_prices(spark, data_dir), STAGING, "stg_stock_prices"),
+            wh.materialize(staged_trades(spark, data_dir), STAGING, "stg_portfolio_transactions"))
 
 
 def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.test_models(_model_tables(spark, data_dir), watchlist(spark, data_dir))
+    """Build and store every model once, and run all model tests on the stored tables."""
+    prices, trades = _staged_tables(spark, data_dir, "test_models")
+    built = batch.build_marts_from(Warehouse(spark, job_root(spark, "test_models", data_dir)), prices, trades)
+    tables = {"stg_stock_prices": prices, "stg_portfolio_transactions": trades, **built}
+    return quality.test_models(tables, watchlist(spark, data_dir))
 
 
 test_models.__test__ = False
@@ -219,8 +227,18 @@ def assert_no_negative_portfolio_value(spark: SparkSession, data_dir: str) -> Da
 
 
 def ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per feed whether it may be loaded, and load the feeds that may; the others stay unwritten."""
     prices, trades = _feed_paths(data_dir)
-    return quality.ingest_gate(feeds.read_price_feed(spark, prices), feeds.read_trade_feed(spark, trades))
+    gate = materialize(quality.ingest_gate(feeds.read_price_feed(spark, prices), feeds.read_trade_feed(spark, trades)))
+    root = job_root(spark, "ingest_gate", data_dir)
+    loads = {"prices": (feeds.load_prices, prices), "trades": (feeds.load_trades, trades)}
+    for row in gate.collect():
+        if row["passed"]:
+            load, path = loads[row["feed"]]
+            load(spark, path, f"{root}/raw/{row['feed']}", f"{root}/rejects/{row['feed']}")
+        else:
+            log.warning("feed %s has missing or impossible values and is not loaded", row["feed"])
+    return gate
 
 
 def profile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +284,7 @@ def trade_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- loads, messages and files ---------------------------------------------------------
 
 def _loads(spark: SparkSession, data_dir: str, job: str) -> dict[str, feeds.LoadResult]:
-    root = job_root(spark, job)
+    root = job_root(spark, job, data_dir)
     prices, trades = _feed_paths(data_dir)
     return {
         "stock_prices": feeds.load_prices(spark, prices, f"{root}/raw/stock_prices",
@@ -278,14 +296,14 @@ def _loads(spark: SparkSession, data_dir: str, job: str) -> dict[str, feeds.Load
 
 def load_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-refresh load of the bar feed; returns the stored raw price table."""
-    root = job_root(spark, "load_price_bars")
+    root = job_root(spark, "load_price_bars", data_dir)
     return feeds.load_prices(spark, _feed_paths(data_dir)[0], f"{root}/raw/stock_prices",
                              f"{root}/rejects/stock_prices").table
 
 
 def load_trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-refresh load of the trade feed; returns the stored raw trade table."""
-    root = job_root(spark, "load_trade_ledger")
+    root = job_root(spark, "load_trade_ledger", data_dir)
     return feeds.load_trades(spark, _feed_paths(data_dir)[1], f"{root}/raw/portfolio_transactions",
                              f"{root}/rejects/portfolio_transactions").table
 
@@ -316,7 +334,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the conformed batch rows as topic messages, write each feed's
     messages to its folder, and return what was written."""
-    root = job_root(spark, "publish_messages")
+    root = job_root(spark, "publish_messages", data_dir)
     out = None
     for feed, rows in ((messages.PRICES, loaded_prices(spark, data_dir)),
                        (messages.TRADES, loaded_trades(spark, data_dir))):
@@ -333,7 +351,7 @@ EXPORT_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume",
 
 def export_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both conformed feeds as headed CSV folders and read them back."""
-    root = job_root(spark, "export_feed_csv")
+    root = job_root(spark, "export_feed_csv", data_dir)
     out = None
     for feed, rows, schema in (("prices", loaded_prices(spark, data_dir), schemas.RAW_PRICES),
                                ("trades", loaded_trades(spark, data_dir), schemas.RAW_TRADES)):
@@ -380,19 +398,20 @@ def replayed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the nightly incremental runs of the staged price table, store
     the result month-partitioned, and return it."""
-    path = f"{job_root(spark, 'stage_prices_incremental')}/staging/stg_stock_prices"
+    path = f"{job_root(spark, 'stage_prices_incremental', data_dir)}/staging/stg_stock_prices"
     incremental.write_staged(replayed_prices(spark, data_dir), path, "price_date")
     return incremental.read_staged(spark, path, schemas.STAGED_PRICES)
 
 
 def stage_trades_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{job_root(spark, 'stage_trades_incremental')}/staging/stg_portfolio_transactions"
+    path = f"{job_root(spark, 'stage_trades_incremental', data_dir)}/staging/stg_portfolio_transactions"
     incremental.write_staged(replayed_trades(spark, data_dir), path, "transaction_date")
     return incremental.read_staged(spark, path, schemas.STAGED_TRADES)
 
 
 def incremental_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incremental.incremental_gap(staged_prices(spark, data_dir), replayed_prices(spark, data_dir))
+    staged = stage_prices(_run_day(loaded_prices(spark, data_dir)), carry=("_run",))
+    return incremental.incremental_gap(staged, "_run", "price_date")
 
 
 def _split_at_cutoff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -411,7 +430,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged prices loaded before the cutoff, merge the later ones
     by (price_date, ticker) rewriting only the touched months, return the table."""
     older, newer = _split_at_cutoff(spark, data_dir)
-    path = f"{job_root(spark, 'keyed_upsert')}/staging/stg_stock_prices"
+    path = f"{job_root(spark, 'keyed_upsert', data_dir)}/staging/stg_stock_prices"
     incremental.write_staged(stage_prices(older), path, "price_date")
     incremental.upsert_table(spark, path, stage_prices(newer), schemas.PRICE_KEYS, "price_date")
     return incremental.read_staged(spark, path, schemas.STAGED_PRICES)
@@ -423,7 +442,7 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     older, newer = _split_at_cutoff(spark, data_dir)
     target = stage_prices(older).drop("daily_range")
     batch = stage_prices(newer).drop("volume")
-    path = f"{job_root(spark, 'schema_sync')}/staging/stg_stock_prices"
+    path = f"{job_root(spark, 'schema_sync', data_dir)}/staging/stg_stock_prices"
     incremental.write_staged(incremental.schema_sync(target, batch, schemas.PRICE_KEYS), path, "price_date")
     return incremental.read_staged(spark, path, batch.schema)
 
@@ -432,21 +451,21 @@ def schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and the four marts from the batch feeds; row counts per model."""
-    wh = Warehouse(spark, job_root(spark, "build_marts"))
+    wh = Warehouse(spark, job_root(spark, "build_marts", data_dir))
     return batch.build_marts(wh, loaded_prices(spark, data_dir).drop("_loaded_at"),
                              loaded_trades(spark, data_dir).drop("_loaded_at"))
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch with default settings; one status row per step."""
-    wh = Warehouse(spark, job_root(spark, "daily_batch_run"))
+    wh = Warehouse(spark, job_root(spark, "daily_batch_run", data_dir))
     prices, trades = _feed_paths(data_dir)
     return batch.daily_batch_run(spark, wh, prices, trades, watchlist(spark, data_dir))
 
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven monitors over stored staged and mart tables, published together."""
-    wh = Warehouse(spark, job_root(spark, "monitoring_dashboard"))
+    wh = Warehouse(spark, job_root(spark, "monitoring_dashboard", data_dir))
     return batch.monitoring_dashboard(wh, staged_prices(spark, data_dir), staged_trades(spark, data_dir),
                                       watchlist(spark, data_dir), FRESHNESS_AS_OF)
 
@@ -455,11 +474,9 @@ def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_paths(spark: SparkSession, data_dir: str, feed: messages.Feed,
                   job: str) -> stream_ingest.FeedPaths:
-    # Checkpoints remember which messages were consumed: each job, input folder
-    # and application gets its own stream folders, and calls within one
-    # application resume where the last one stopped.
-    run = hashlib.sha1(f"{data_dir}|{spark.sparkContext.applicationId}".encode()).hexdigest()[:12]
-    return stream_ingest.FeedPaths(f"{job_root(spark, 'streams')}/{job}/{run}/{feed.name}")
+    # Checkpoints remember which messages were consumed: a job over one input folder resumes where it last
+    # stopped, in this application or an earlier one.
+    return stream_ingest.FeedPaths(f"{job_root(spark, f'streams/{job}', data_dir)}/{feed.name}")
 
 
 _TOPICS = {"prices": "bar_messages", "trades": "trade_messages"}
@@ -494,9 +511,9 @@ def ingest_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both consumers side by side from the earliest message, drain them,
-    and report what each appended and rejected. Every call is a first run
-    with its own stream folders."""
-    root = f"{job_root(spark, 'streams')}/stream_both_feeds/{uuid.uuid4().hex}"
+    and report what each appended and rejected. A later call goes on from
+    there: without new messages it reports zeros."""
+    root = job_root(spark, "streams/stream_both_feeds", data_dir)
     return stream_ingest.run_feeds(spark, {
         messages.PRICES: table_path(data_dir, _TOPICS["prices"]),
         messages.TRADES: table_path(data_dir, _TOPICS["trades"]),
@@ -513,12 +530,23 @@ def stream_stage_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ingest.read_sink(spark, paths.staged, schemas.STAGED_TRADES)
 
 
+def _published(spark: SparkSession, path: str, none: DataFrame) -> DataFrame:
+    """What a monitor has published; ``none`` while no message has arrived."""
+    try:
+        return spark.read.schema(none.schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
+
+
 def stream_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _consume_and_stage(spark, data_dir, messages.PRICES, "stream_data_freshness")
     out = f"{paths.root}/monitors/freshness"
     stream_ingest.drain([stream_monitors.start_freshness(
         spark, paths.staged, out, paths.checkpoint("freshness"), FRESHNESS_AS_OF)])
-    return spark.read.parquet(out).orderBy("ticker")
+    none = monitors.data_freshness(spark.createDataFrame([], schemas.STAGED_PRICES), FRESHNESS_AS_OF)
+    return _published(spark, out, none).orderBy("ticker")
 
 
 def stream_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,7 +554,8 @@ def stream_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{paths.root}/monitors/transaction_summary"
     stream_ingest.drain([stream_monitors.start_transaction_summary(
         spark, paths.staged, out, paths.checkpoint("transaction_summary"))])
-    return spark.read.parquet(out).orderBy(F.col("transaction_type").asc_nulls_last())
+    none = monitors.transaction_summary(spark.createDataFrame([], schemas.STAGED_TRADES))
+    return _published(spark, out, none).orderBy(F.col("transaction_type").asc_nulls_last())
 
 
 def stream_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

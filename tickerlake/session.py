@@ -2,14 +2,13 @@
 
 Jobs write their tables under one shared root: the folder the cluster names in
 ``spark.checkpoint.dir``. That setting is read from the session; only when it
-is unset (a laptop or a test) does :func:`work_root` make a private folder and
-register it as the checkpoint folder too.
+is unset does :func:`work_root` use the session's warehouse folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +22,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tickerlake-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -39,9 +36,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    """Folder of one job under the shared root; reruns reuse the same folder."""
-    return f"{work_root(spark)}/tickerlake/{job}"
+def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of one job over one input folder under the shared root; reruns reuse it."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/tickerlake/{job}/{source}"
 
 
 def table_path(data_dir: str, name: str) -> str:

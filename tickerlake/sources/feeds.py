@@ -9,6 +9,7 @@ rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 from tickerlake.functions.numeric import to_decimal, truncate_to_long, truncate_to_second
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table binding columns by name against ``schema``.
@@ -154,8 +157,10 @@ def full_refresh_load(feed: DataFrame, conform, table: str, reject_path: str,
     write_table(conformed.rejects, reject_path)
     spark = feed.sparkSession
     stored = read_table(spark, table, schema)
-    return LoadResult(stored, read_table(spark, reject_path, conformed.rejects.schema),
-                      offered.get["rows"], stored.count())
+    result = LoadResult(stored, read_table(spark, reject_path, conformed.rejects.schema),
+                        offered.get["rows"], stored.count())
+    log.info("%s: %d rows offered, %d stored", table, result.rows_offered, result.rows_stored)
+    return result
 
 
 RAW_PRICE_TABLE = schemas.with_audit(schemas.RAW_PRICES, "_loaded_at", T.TimestampType())

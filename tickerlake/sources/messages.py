@@ -96,9 +96,13 @@ def decode(messages: DataFrame, feed: Feed) -> Decoded:
     value, reason)`` for rejected ones. Re-sent copies stay separate rows."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in feed.keys])
     text = F.col("_text")
+    # Parsed in a generator, so that no later filter is moved below the parse and repeats it. Only a text with
+    # nothing after its object is one value both in a list and in an object.
+    one = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+           & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1))
+    parsed = F.struct(F.when(one, F.json_object_keys(text)).alias("_keys"), F.from_json(text, schema).alias("_m"))
     staged = messages.select("partition", "offset", F.col("value").alias("_text")).select(
-        "partition", "offset", "_text",
-        F.json_object_keys(text).alias("_keys"), F.from_json(text, schema).alias("_m"))
+        "partition", "offset", "_text", F.inline(F.array(parsed)))
     typed = _typed_columns(feed, F.col("_m"))
     reason = _reason(feed, F.col("_keys"), F.col("_m"), typed)
     out = staged.select("partition", "offset", "_text", *[c.alias(k) for k, c in typed.items()],
