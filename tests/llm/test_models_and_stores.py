@@ -75,17 +75,40 @@ def test_rare_words_are_scored_alike(spark, monkeypatch):
     assert sorted(scoring.score_texts(docs, F.expr("doc_id % 3 > 0")).select(*columns).collect()) == whole
 
 
+def counted(pieces, contexts, slots):
+    counts = np.zeros((contexts, slots, 2), np.float32)
+    for bits in pieces:
+        for table, own in zip(counts, bits.slots, strict=True):
+            np.add.at(table, (own, bits.value), 1)
+    return counts
+
+
 def test_spelling_model_is_a_distribution():
     """Over all continuations of one byte, probabilities sum to one."""
     words = [b"barn", b"bard", b"nelo", b"tak"]
-    counts = np.zeros((len(scoring.ORDERS), scoring.SLOTS, 2))
-    for _, bits, slots in scoring.bit_contexts(words):
-        for table, own in zip(counts, slots, strict=True):
-            np.add.at(table, (own, bits), 1)
-    mixer = scoring.BitMixer.fit(counts, words)
-    blank = mixer.log_probs([b""])[0]
-    one = np.exp(mixer.log_probs([bytes([b]) for b in range(256) if b != 32]))
-    assert 0 < one.sum() + np.exp(blank) < 1 + 1e-9
+    counts = counted(scoring.letter_bits(words), len(scoring.LETTER_CONTEXTS), scoring.LETTER_SLOTS)
+    mixer = scoring.BitMixer.fit(counts, scoring.letter_bits(words))
+    ones = [b""] + [bytes([b]) for b in range(256) if b != 32]
+    first = np.exp(mixer.log_probs(scoring.letter_bits(ones), len(ones)))
+    assert 0 < first.sum() < 1 + 1e-5
+
+
+def test_word_model_is_a_distribution_and_learns_from_the_last_word():
+    """After any words, the probabilities of all next words sum to one; a word that always follows is likely."""
+    words = [b"a", b"b", b"c", b"d", b"\n"]
+    code = scoring.WordCode.build(words, np.array([40, 40, 20, 10, 10]), 5, np.zeros((5, 1)))
+    texts = [code.read([b"a", b"b"] * 4 + [b"c", b"c", b"d", b"\n"]) for _ in range(50)]
+    mixer = scoring.BitMixer.fit(counted(code.bits(texts), scoring.WORD_CONTEXTS, scoring.WORD_SLOTS), code.bits(texts))
+    for before in ([], [b"a"], [b"c", b"new"], [b"b", b"a"]):
+        start = code.read(before)
+        longer = [np.append(start, w) for w in range(len(words) + 1)]
+        logs = mixer.log_probs(code.bits([start, *longer]), len(longer) + 1)
+        following = np.exp(logs[1:] - logs[0])
+        assert abs(following.sum() - 1) < 1e-4
+        if before[-1:] == [b"a"]:
+            assert following[1] > 0.8
+    pieces = mixer.log_probs(code.bits(texts, piece=7), len(texts))
+    assert np.allclose(pieces, mixer.log_probs(code.bits(texts), len(texts)), atol=1e-3)
 
 
 def test_nearest_vectors_match_all_pairs(spark):
