@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import incremental, marts, monitors, positions, quality, signals
+from tickerlake.operators import history, incremental, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.warehouse import MARTS, STAGING, Warehouse
@@ -281,6 +281,31 @@ def trade_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.trade_rule_audit(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
 
 
+# -- histories ------------------------------------------------------------------------
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_versions(loaded_prices(spark, data_dir))
+
+
+def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.position_history(staged_trades(spark, data_dir), loaded_prices(spark, data_dir))
+
+
+def account_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.account_equity(staged_trades(spark, data_dir), loaded_prices(spark, data_dir))
+
+
+def backtest_ma_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.backtest_ma_rule(staged_prices(spark, data_dir))
+
+
+def reconcile_price_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch feed's staged bars beside those of the message feed, consumed to its end first."""
+    paths = _consume_and_stage(spark, data_dir, messages.PRICES, "reconcile_price_routes")
+    streamed = stream_ingest.read_sink(spark, paths.staged, schemas.STAGED_PRICES)
+    return history.reconcile_price_routes(staged_prices(spark, data_dir), streamed)
+
+
 # -- loads, messages and files ---------------------------------------------------------
 
 def _loads(spark: SparkSession, data_dir: str, job: str) -> dict[str, feeds.LoadResult]:
