@@ -44,6 +44,34 @@ def test_every_price_check_can_fail(spark, tmp_path):
     assert res[("between", "volume")] == (1, False)
 
 
+def test_every_trade_check_can_fail(spark, tmp_path):
+    # Made-up bad trades: one per row-level check.
+    t, loaded = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
+    good = {"date": t, "user_id": "u", "ticker": "AAA", "shares": 1.0, "price": 1.0, "action": "BUY", "value": 1.0}
+    bad = [("date", None), ("user_id", None), ("ticker", None), ("action", None), ("action", "HOLD"), ("ticker", "ZZZ"),
+           ("shares", 0.5), ("price", 0.0), ("value", 0.0)]
+    feed = spark.createDataFrame(
+        [tuple((good | {column: value}).values()) + (loaded,) for column, value in bad],
+        "date timestamp_ntz, user_id string, ticker string, shares double, price double, action string, value double, "
+        "_loaded_at timestamp")
+    expected = spark.createDataFrame([("AAA",)], "ticker string")
+
+    def failing(df, name):
+        path = str(tmp_path / name)
+        df.write.parquet(path)
+        found = quality.validate_feed(spark, path, "trades", quality.trade_checks((1, 5)), expected).collect()
+        assert len(found) == 17
+        return {(r.check, r.column): r.unexpected_count for r in found if not r.success}
+
+    failed = failing(feed, "rows")
+    assert failed.pop(("row_count", None)) is None
+    assert failed == {(check, column): 1 for check, column in [
+        ("not_null", "date"), ("not_null", "user_id"), ("not_null", "ticker"), ("not_null", "action"),
+        ("in_set", "action"), ("in_set", "ticker"), ("between", "shares"), ("between", "price"), ("between", "value")]}
+    for column in good:
+        assert ("column_exists", column) in failing(feed.drop(column), f"without_{column}")
+
+
 def test_missing_input_fails_its_suite(spark, tmp_path):
     results = quality.validate_inputs(spark, str(tmp_path / "nope.parquet"),
                                       os.path.join(SAMPLE, "trade_ledger.parquet"),
@@ -150,8 +178,7 @@ def test_daily_batch_run_on_clean_feeds(spark, tmp_path):
     run = [r.status for r in batch.daily_batch_run(
         spark, wh, str(src / "price_bars.parquet"), str(src / "trade_ledger.parquet"), every_ticker,
         price_bounds=(1, 10**9), trade_bounds=(1, 10**9)).collect()]
-    assert run[:6] == ["PASSED"] * 6
-    assert run[6] in ("PASSED", "FAILED")
+    assert run == ["PASSED"] * 7
     again = [r.status for r in batch.daily_batch_run(
         spark, wh, str(src / "price_bars.parquet"), str(src / "trade_ledger.parquet"), every_ticker,
         price_bounds=(1, 10**9), trade_bounds=(1, 10**9)).collect()]
