@@ -185,6 +185,31 @@ def test_licences_follow_their_sentences():
     assert licences.licences_in(None) == licences.licences_in(b"") == licences.licences_in(b"no licence here.") == []
 
 
+@pytest.mark.parametrize(("text", "stated"), [
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("All rights reserved.", [licences.RESERVED]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License. To view a copy of this license, "
+     "visit http://creativecommons.org/licenses/by-sa/3.0/ or send a letter.", ["CC-BY-SA-3.0"]),
+    ("This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License\nas "
+     "published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.",
+     ["GPL-2.0-or-later"]),
+    ("It is free software: you can redistribute it and/or modify it under the terms of version 3 of the GNU Affero General Public "
+     "License.", ["AGPL-3.0-only"]),
+    ("# SPDX-License-Identifier: LGPL-2.1+", ["LGPL-2.1-or-later"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("Dual-licensed under the MIT license or Apache-2.0.", ["MIT", "Apache-2.0"]),
+    (f"ISC License\n\nCopyright 2020 A. Author\n\n{licences.SENTENCES['isc-grant']}", ["ISC"]),
+    ("Released under CC0.\n\nThis is free and unencumbered software released into the public domain.", ["CC0-1.0", "Unlicense"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nSome terms. You may combine it with a work licensed under version 3 of the "
+     "GNU Affero General Public License.\n\nEND OF TERMS AND CONDITIONS", ["GPL-3.0-only"]),
+    ("It is not licensed under the MIT License. They met under the bridge.", []),
+])
+def test_usual_notices_state_their_licence(text, stated):
+    found = licences.licences_in(text.encode())
+    assert [f[0] for f in found] == stated
+    assert all(0 <= start < end <= len(text) for _, start, end in found)
+
+
 def test_packing_keeps_every_id_once(spark, docs, rows):
     definition = queries.tokenizer("byte_bpe_50k.json")
     from tokenizers import Tokenizer
