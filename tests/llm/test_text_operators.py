@@ -185,6 +185,18 @@ def test_licences_follow_their_sentences():
     assert licences.licences_in(None) == licences.licences_in(b"") == licences.licences_in(b"no licence here.") == []
 
 
+def test_numbered_conditions_belong_to_their_licence():
+    text = "\n\n".join([
+        "Copyright (c) 2020, The Authors. All rights reserved.", licences.SENTENCES["bsd-redistribution"],
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.",
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."])
+    assert [f[0] for f in licences.licences_in(text.encode())] == ["BSD-3-Clause"]
+    assert [f[0] for f in licences.licences_in(text.partition("3. ")[0].encode())] == ["BSD-2-Clause"]
+
+
 @pytest.mark.parametrize(("text", "stated"), [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
     ("All rights reserved.", [licences.RESERVED]),

@@ -16,7 +16,7 @@ alone, such as GPL or CC-BY. The notice "All rights reserved." gives
 ``RESERVED``, unless it heads a licence.
 
 Defined cases: a null or empty text states no licence; a licence stated twice
-gives two rows; documents without one give none.
+gives two rows; documents without one give none; list numbers are no sentences.
 """
 
 from __future__ import annotations
@@ -91,8 +91,8 @@ RULES = {
     ("apache-use", "apache-copy"): ("Apache-2.0", 2),
     ("apache-use", "apache-copy-at", "apache-link"): ("Apache-2.0", 2),
     ("apache-use",): ("Apache-2.0", 0),
-    ("bsd-redistribution", "bsd-advertising", "bsd-names"): ("BSD-4-Clause", 2),
-    ("bsd-redistribution", "bsd-names"): ("BSD-3-Clause", 2),
+    ("bsd-redistribution", "bsd-advertising", "bsd-names"): ("BSD-4-Clause", 4),
+    ("bsd-redistribution", "bsd-names"): ("BSD-3-Clause", 4),
     ("bsd-redistribution",): ("BSD-2-Clause", 0),
     ("isc-grant",): ("ISC", 0),
     ("isc-grant-and",): ("ISC", 0),
@@ -168,6 +168,7 @@ _NAMES_BSD = re.compile(rb"neither the names? of .* may be used to endorse or pr
 _END = r"(?:(?<![\s(][vV])[.!?](?=\s|$)|(?<!icense)(?<!ICENSE)(?<!dentifier)(?<!:):(?=\s|$)(?!\s+you can)|\n\s*\n)"
 _SENTENCE = re.compile(rf"\S[^.:!?\n]*+(?:(?!{_END})[.:!?\n][^.:!?\n]*+)*+{_END}?".encode())
 _LETTERS = bytes(b if b > 127 or b == 43 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+_NUMBER = re.compile(rb"(?:\d{1,2}|[a-z]|[ivx]+)?$")
 
 
 def normalised(sentence: bytes) -> bytes:
@@ -232,6 +233,8 @@ def sentences(text: bytes) -> list[tuple[str, int, int, int]]:
     for m in _SENTENCE.finditer(text):
         whole = m.group().rstrip()
         words = normalised(whole)
+        if _NUMBER.match(words):
+            continue
         n += 1
         start, end = m.start(), m.start() + len(whole)
         last = next((k for k in KNOWN if words.endswith(b" " + k)), None) if words.endswith(_KNOWN_ENDS) else None
