@@ -169,6 +169,21 @@ def test_secrets_match_plain_scan(spark):
     assert masked.where("n_chars <> length(text)").count() == 0
 
 
+def test_private_keys_in_json_code_and_with_headers():
+    """The keys are made up for the test; none is real."""
+    begin, end, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIE" + "aB3+" * 15, "+/Zz" * 16, "Qk1=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D4E5F", ""]
+    keys = ["\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\\\\n".join([begin, *lines, end]),
+            "\\r\\n".join([begin, *lines, end]), "\n".join([begin, *headers, *lines, end]), "\r\n".join([begin, *headers, *lines, end]),
+            "\\n".join([begin, *headers, *lines, end]), '\\n" +\n    "'.join([begin, *headers, *lines, end]),
+            "\\n".join([begin, *lines, end]).replace("=", "\\u003d").replace("/", "\\/")]
+    texts = [f'é {{"key": "{key}\\n", "id": 1}}' for key in keys]
+    for key, text, spans in zip(keys, texts, secrets.Scanner(secrets.RULES).scan([t.encode() for t in texts]), strict=True):
+        assert [text[a:b] for kind, a, b in spans if kind == "private_key"] == [key]
+    apart = f"{begin} (see below) {end}".encode()
+    assert secrets.Scanner(secrets.RULES).scan([apart]) == [[]]
+
+
 def test_rules_ask_for_trigrams_or_scan_fully():
     query = {r.kind: r.query for r in secrets.RULES}
     assert query["hex"] == []

@@ -107,12 +107,17 @@ class Rule:
         return [m.span() for m in compiled.finditer(text) if m.end(self.group) - m.start(self.group) >= self.least]
 
 
+#: What stands between the lines of a key: white space or, in JSON and source code, escaped line breaks and the signs that
+#: join strings. Header lines such as "Proc-Type: 4,ENCRYPTED" may come before the key itself.
+KEY_BREAK = rb"""(?:\\++[nr]|[\s"'+,.])"""
+
 #: In the order in which spans with the same start are listed.
 RULES = (
     Rule("assign", rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", rb"AKIA[A-Z0-9]+", 20),
     Rule("hex", rb"[0-9a-f]{24,}"),
-    Rule("private_key", rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BREAK + rb"*+(?:[A-Za-z][A-Za-z0-9-]*+:[^\n\\]*+" + KEY_BREAK
+         + rb"++)*+[A-Za-z0-9+/=\s\\\"',.]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", rb"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("hosting_token", rb"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", rb"xox[abprs]-[A-Za-z0-9-]{10,}"),
