@@ -58,6 +58,15 @@ def test_quality_rejects_noise_and_keeps_prose(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(200))
 
 
+def test_quality_rejects_words_between_bars(spark):
+    """Bars are no words, so they don't make a text look more fluent; the texts are made up for the test."""
+    rng = random.Random(8)
+    texts = [["".join(rng.choice(("ba", "ne", "lo", "ri", "su")) for _ in range(rng.randint(1, 3))) for _ in range(150)] for _ in range(210)]
+    rows = [(i, (" " if i < 200 else " | ").join(words), "en") for i, words in enumerate(texts)]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == set(range(200))
+
+
 def test_language_model_sums_to_one():
     import numpy as np
 

@@ -4,7 +4,9 @@ The language model is a modified Kneser-Ney model over four-symbol windows.
 Spark counts the windows of every text; the model keeps them as sorted arrays
 of packed windows with their log probabilities. A text's perplexity is taken
 per word, as usual, and a text outside its language's band is rejected: above
-it is noise, such as words hung with signs; below it is stuttering. The band's
+it is noise, such as words hung with signs or set between bars; below it is
+stuttering. Signs that stand alone are no words here: they are easily predicted
+and would make a text look fluent if they counted. The band's
 middle is the perplexity of the whole corpus in that language, which follows
 from the window counts alone, so it needs no further pass. The band is wider
 for short texts, whose perplexity is less certain.
@@ -59,6 +61,8 @@ def _symbol_classes() -> np.ndarray:
 
 CLASSES = _symbol_classes()
 BLANK = CLASSES[32]
+SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+IS_SIGN = np.isin(np.arange(1 << BITS), CLASSES[list(SIGNS)])
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -154,7 +158,10 @@ class LanguageModel:
                 below = lower[np.searchsorted(levels[0].keys, suffix)]
             lower = (c - cut) / total[place] + weight[place] * below
             levels.insert(0, Level(k, np.log(lower).astype(np.float32), contexts, np.log(weight).astype(np.float32)))
-        words = counts[keys & np.uint32((1 << BITS) - 1) == BLANK].sum()
+        # A word ends at a blank, unless only one or two signs stand between that and the blank before.
+        a, b, c, last = (keys >> np.uint32(BITS * k) & np.uint32((1 << BITS) - 1) for k in range(ORDER - 1, -1, -1))
+        alone = IS_SIGN[c] & ((b == BLANK) | IS_SIGN[b] & (a == BLANK))
+        words = counts[(last == BLANK) & ~alone].sum()
         return cls(levels, float(-(levels[0].log_prob @ counts.astype(np.float64)) / max(words, 1)))
 
     def log_probs(self, wanted: np.ndarray, depth: int = 0) -> np.ndarray:
@@ -225,7 +232,7 @@ def quality_rules(docs: DataFrame, upper: float = 0.2, lower: float = 0.2, short
 
     A text is kept when its log perplexity lies at most the share ``upper``
     above and ``lower`` below that of its language, both widened by ``short``
-    over the square root of its number of words.
+    over the square root of its number of words, signs that stand alone aside.
     """
     models = docs.sparkSession.sparkContext.broadcast(fit_models(docs))
 
@@ -239,8 +246,9 @@ def quality_rules(docs: DataFrame, upper: float = 0.2, lower: float = 0.2, short
             own, kept = None, not rules[-1]
             if len(wanted):
                 model = models.value[lang]
-                own = float(-model.log_probs(wanted).sum() / rules[0])
-                slack = short / math.sqrt(rules[0])
+                words = max(len(text.translate(None, SIGNS).split()), 1)
+                own = float(-model.log_probs(wanted).sum() / words)
+                slack = short / math.sqrt(words)
                 kept = kept and -lower - slack <= own / model.log_perplexity - 1 <= upper + slack
             rows.append((*rules, own, kept))
         return columns_of(rows, RULES)
