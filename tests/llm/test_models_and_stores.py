@@ -129,6 +129,12 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert topk.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_query_rows_return_one_ranking(spark):
+    rows = [(0, [1.0, 2.0])] * 3 + [(i, [float(i), 1.0]) for i in range(1, 9)]
+    got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id = 0")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 8), (2, 7), (3, 6), (4, 5), (5, 4)]
+
+
 def test_huge_components_are_exact(spark):
     rows = [(0, [1e6, 3.0]), (1, [2e6, 5.0]), (2, [2e6, 5.00390625])]
     got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id = 0")).collect()

@@ -161,11 +161,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For each row marked by ``is_query``, the k rows with the largest inner products.
 
     ``vectors`` has vec_id and embedding. Returns query_id, rank from 1, vec_id,
-    score; among equal scores the smaller vec_id comes first.
+    score; among equal scores the smaller vec_id comes first. A query row that
+    occurs more than once is searched once and returns k rows in all; query rows
+    with one id but different vectors share one ranking.
     """
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
     rows = vectors.select(columns)
-    queries = vectors.where(is_query).select(columns)
+    queries = vectors.where(is_query).select(columns).distinct()
     schema = "query_id long, vec_id long, score long"
     parts = [rows.mapInArrow(searcher(vectors, block, k), schema) for block in blocks_of(queries)]
     if not parts:
