@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import archives, lexicon, licences, packing, quality, scoring, secrets, simhash, topk, toxicity
+from tickerlake.llm import (archives, contamination, lexicon, licences, manifest, packing, quality, ranking, scoring,
+                            secrets, simhash, topk, toxicity)
 from tickerlake.session import table_path
 
 
@@ -69,3 +70,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_report(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands word for word in benchmark items, and in which."""
+    return contamination.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a hash tree over all of them, checked against altered texts."""
+    return manifest.manifest_report(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    return ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)

@@ -46,6 +46,34 @@ def lower_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+#: Maps A-Z to lower case and every other ASCII sign but letters and digits to a blank.
+_ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII signs of a text, A-Z in lower case."""
+    return text.translate(_ALPHANUMERIC).split() if text else []
+
+
+def text_blocks(items: DataFrame, most_words: int) -> Iterator[list[tuple[object, list[bytes]]]]:
+    """Distinct (item_id, words) of a table of short texts, in blocks of about ``most_words`` words.
+
+    Only one block at a time is on the driver, so a block is safe to broadcast
+    however many items there are. Items without a word are left out.
+    """
+    block, held = [], 0
+    for item_id, text in items.select("item_id", "text").distinct().toLocalIterator():
+        words = plain_words(text.encode("utf-8", "replace") if text else None)
+        if words:
+            if held and held + len(words) > most_words:
+                yield block
+                block, held = [], 0
+            block.append((item_id, words))
+            held += len(words)
+    if block:
+        yield block
+
+
 #: A task hands on its counts when it holds this many distinct words, which bounds its memory.
 FLUSH_WORDS = 400_000
 
