@@ -68,14 +68,15 @@ def fct_daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame
     )
 
 
-def user_pnl_from(eod: DataFrame, prices: DataFrame) -> DataFrame:
+def user_pnl_from(eod: DataFrame, prices: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Profit and loss of end-of-day positions valued at the close.
 
     With q shares, cost basis C, sell proceeds S and close P: market value
     ``q*P`` and total ``q*P - C + S`` are exact decimals. Realized and
     unrealized split the total with D = q + S/P, an estimate of shares ever
     bought (computed in double): realized ``S - C*(1 - q/D)``, unrealized
-    ``q*P - C*q/D``; both NULL when D is 0. Flat positions stay.
+    ``q*P - C*q/D``; both NULL when D is 0. Flat positions stay. Columns named
+    in ``carry`` are passed through after the mart's own.
     """
     held = eod.where(F.col("cumulative_shares") >= 0).withColumnRenamed("transaction_date", "value_date")
     j = held.join(positions.bars_by_day(prices), ["ticker", "value_date"], "inner")
@@ -95,6 +96,7 @@ def user_pnl_from(eod: DataFrame, prices: DataFrame) -> DataFrame:
         F.round(q * p - c + s, 2).cast("decimal(38,2)").alias("total_pnl"),
         round_double(sd - cd * (1 - q_over_d), 2).alias("realized_pnl"),
         round_double(qd * pd - cd * q_over_d, 2).alias("unrealized_pnl"),
+        *carry,
     )
 
 

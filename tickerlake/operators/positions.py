@@ -57,6 +57,31 @@ def combine(*parts: Column) -> Column:
     return F.when(all_null, F.lit(None)).otherwise(total)
 
 
+def sliced(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` in ``order``, cut into slices of about equal size and stored with the number of each row's ``_slice``."""
+    return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def carry_last(df: DataFrame, entity: list[str], order: list[str], value: str) -> DataFrame:
+    """Fill NULLs of ``value`` from the entity's last row before that has one, rows ordered by ``order``.
+
+    An entity may go on through many slices; each but the first receives the
+    last value from before it, at most one row per slice.
+    """
+    placed = sliced(df, *[F.col(c) for c in [*entity, *order]])
+    part = ["_slice", *entity]
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = Window.partitionBy(*entity).orderBy("_slice")
+    ends = placed.groupBy(*part).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    carried = (ends.select(*part, F.lag("_slice").over(slices).alias("_last"),
+                           F.last("_end", ignorenulls=True)
+                           .over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+               .where(F.col("_last").isNotNull()))
+    rows = placed.withColumn("_own", F.last(value, ignorenulls=True).over(upto))
+    return rows.join(F.broadcast(carried), part, "left").select(
+        *[F.coalesce("_own", "_carried").alias(c) if c == value else c for c in df.columns])
+
+
 def numbered_totals(df: DataFrame, entity: list[str], day: str, order: list[Column],
                     measures: list[str]) -> DataFrame:
     """:func:`running_totals` with a column ``_row`` that tells copies apart.
@@ -68,9 +93,7 @@ def numbered_totals(df: DataFrame, entity: list[str], day: str, order: list[Colu
     gets broadcast.
     """
     along = [F.col(day), *order, F.col("_row")]
-    placed = materialize(df.withColumn("_row", F.monotonically_increasing_id())
-                         .repartitionByRange(*[F.col(c) for c in entity], *along)
-                         .withColumn("_slice", F.spark_partition_id()))
+    placed = sliced(df.withColumn("_row", F.monotonically_increasing_id()), *[F.col(c) for c in entity], *along)
     part = ["_slice", *entity]
     so_far = Window.partitionBy(*part).orderBy(*along).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices = Window.partitionBy(*entity).orderBy("_slice")
@@ -117,7 +140,8 @@ def _with_measures(trades: DataFrame) -> DataFrame:
         *TRADE_COLUMNS,
         _signed_shares().alias("shares"),
         _side_value("BUY").alias("cost"),
-        _side_value("SELL").alias("proceeds"))
+        _side_value("SELL").alias("proceeds"),
+        F.when(F.col("transaction_type") == "SELL", F.col("shares_traded")).otherwise(0).alias("sold"))
 
 
 def running_book(trades: DataFrame) -> DataFrame:
@@ -150,17 +174,19 @@ def running_cash_flows(trades: DataFrame) -> DataFrame:
         *TRADE_COLUMNS, "cumulative_cost_basis", "cumulative_sell_proceeds")
 
 
-def end_of_day_position(trades: DataFrame) -> DataFrame:
+def end_of_day_position(trades: DataFrame, sold: bool = False) -> DataFrame:
     """One row per user, ticker and trade day: shares, cost basis and sell
-    proceeds after the day's last trade, and the number of trades so far."""
+    proceeds after the day's last trade, and the number of trades so far.
+    With ``sold``, ``shares_sold`` counts all shares sold so far."""
     eod = day_end_totals(_with_measures(trades), POSITION_KEYS, "transaction_date",
-                         ["shares", "cost", "proceeds"])
+                         ["shares", "cost", "proceeds", *["sold"] * sold])
     return eod.select(
         "user_id", "ticker", "transaction_date",
         F.col("running_shares").cast("bigint").alias("cumulative_shares"),
         F.col("running_cost").cast(schemas.RUNNING_MONEY).alias("cumulative_cost_basis"),
         F.col("running_proceeds").cast(schemas.RUNNING_MONEY).alias("cumulative_sell_proceeds"),
-        F.col("running_rows").cast("bigint").alias("trade_count"))
+        F.col("running_rows").cast("bigint").alias("trade_count"),
+        *[F.col("running_sold").cast("bigint").alias("shares_sold")] * sold)
 
 
 def bars_by_day(prices: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import history, incremental, marts, monitors, positions, quality, signals
+from tickerlake.operators import history, incremental, lots, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.warehouse import MARTS, STAGING, Warehouse
@@ -109,6 +109,10 @@ def fct_user_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
                   marts.fct_user_pnl(staged_trades(spark, data_dir), staged_prices(spark, data_dir)))
 
 
+def realized_pnl_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.realized_pnl_fifo(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
+
+
 # -- monitors -------------------------------------------------------------------
 
 # Day the freshness monitors measure age against: the first business day after
