@@ -25,6 +25,7 @@ from tickerlake import schemas
 from tickerlake.sources import feeds, files, messages
 from tickerlake.streaming import ingest as stream_ingest
 from tickerlake.streaming import monitors as stream_monitors
+from tickerlake.streaming import portfolio
 
 
 log = logging.getLogger(__name__)
@@ -595,6 +596,20 @@ def stream_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_monitors.read_price_anomalies(spark, out)
 
 
+def live_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's holdings at the latest close, after both topics are consumed to their end.
+
+    ``python -m tickerlake.consume`` keeps the same portfolio running.
+    """
+    price_paths = _consume_and_stage(spark, data_dir, messages.PRICES, "live_portfolio")
+    trade_paths = _consume_and_stage(spark, data_dir, messages.TRADES, "live_portfolio")
+    root = job_root(spark, "streams/live_portfolio", data_dir)
+    table = portfolio.portfolio_table(spark, f"{root}/portfolio")
+    stream_ingest.drain([portfolio.start_portfolio(
+        spark, trade_paths.staged, price_paths.staged, table, f"{root}/_checkpoints/portfolio")])
+    return portfolio.read_portfolio(table)
+
+
 def stream_to_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics streamed into raw tables and staged; the four marts built
     from the staged stream tables; returns the profit and loss mart."""

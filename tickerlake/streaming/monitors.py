@@ -7,8 +7,8 @@
 * Price anomalies need each ticker's previous close, which a late bar can
   change after the fact. Each ticker's bar history is kept as per-key state
   (``applyInPandasWithState``); a batch re-evaluates only the tickers it
-  touched and writes their complete flag sets into a batch-numbered folder.
-  Readers take, per ticker, the folder of the latest batch that touched it.
+  touched and stores their complete flag sets as changes (see
+  :mod:`tickerlake.streaming.changes`).
   The state of one ticker holds each distinct (day, close) once, so it grows
   with the calendar, not with the data volume or with repeated loads.
 """
@@ -19,7 +19,7 @@ import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickerlake import schemas
 from tickerlake.functions.numeric import exact_mean
 from tickerlake.operators.monitors import freshness_status
+from tickerlake.streaming.changes import ChangeTable
 
 
 def _staged_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -127,36 +128,22 @@ def start_price_anomalies(spark: SparkSession, staged_path: str, out: str, check
                           threshold=20, available_now: bool = True) -> StreamingQuery:
     """Keep the close-to-close anomaly flags up to date as bars arrive, late
     ones included. Each batch writes the complete flag set of every ticker it
-    touched to ``out/batch=<id>`` (overwritten if the batch is replayed)."""
+    touched to the change table at ``out``."""
     bars = _staged_stream(spark, staged_path, schemas.STAGED_PRICES).select(
         "ticker", "price_date", "close_price")
     flagged = bars.groupBy("ticker").applyInPandasWithState(
         _anomaly_updater(Decimal(str(threshold))), ANOMALY_OUT, ANOMALY_STATE, "update",
         GroupStateTimeout.NoTimeout)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
     writer = (flagged.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+              .foreachBatch(ChangeTable(spark, out, ["ticker"], ANOMALY_OUT).add))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
 def read_price_anomalies(spark: SparkSession, out: str) -> DataFrame:
-    """Current flags: per ticker, the rows of the latest batch that touched
-    it, ordered by the size of the move."""
-    schema = T.StructType(list(ANOMALY_OUT.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        logged = spark.read.schema(schema).parquet(out)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            logged = spark.createDataFrame([], schema)
-        else:
-            raise
-    latest = Window.partitionBy("ticker")
-    current = logged.withColumn("_last", F.max("batch").over(latest)).where(
-        (F.col("batch") == F.col("_last")) & F.col("price_date").isNotNull())
+    """Current flags of every ticker, ordered by the size of the move."""
+    current = ChangeTable(spark, out, ["ticker"], ANOMALY_OUT).read().where("price_date IS NOT NULL")
     pct = F.col("pct_change").cast(T.DecimalType(20, 2))
     return current.select(
         "price_date", "ticker", F.col("close_price").cast(schemas.PRICE_DECIMAL).alias("close_price"),
