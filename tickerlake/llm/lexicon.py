@@ -5,7 +5,7 @@ ids, into a minimal acyclic automaton: words share their beginnings and their
 endings, and the number of words passed over on the way to a word is its place
 in the list of outputs. Tasks map the automaton into memory and look up a whole
 batch of words in lockstep. Words that it lacks are merged exactly, pair by
-pair, in the order of the vocabulary's merges.
+pair, in the order of the vocabulary's merges, all words of a batch side by side.
 
 The results equal those of the tokenizers library for vocabularies that
 normalise by NFC and lower case, split words by the pattern below and mark word
@@ -22,20 +22,23 @@ import json
 import mmap
 import tempfile
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.texts import LONG, per_text, struct, word_counts
+from tickerlake.llm.texts import LONG, columns_of, struct, word_counts
 
 #: Words in the lexicon; the rest are merged one by one, with the same result.
 LEXICON_WORDS = 100_000
 #: Encoded words that a task keeps at hand.
 CACHED_WORDS = 400_000
+#: Bytes of text whose words are looked up together.
+BYTES_AT_ONCE = 4_000_000
 WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -60,12 +63,30 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        pairs = (tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"])
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = spec["model"]["vocab"] | self.special
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split = regex.compile(f"({names})") if names else None
+        self._number_merges(spec["model"]["merges"])
+
+    def _number_merges(self, merges: list) -> None:
+        """The merges as arrays, ordered by the pair's two ids."""
+        self.first = np.array([self.ids[SIGNS[b]] for b in range(256)])
+        self.last = np.array([self.ids[SIGNS[b] + WORD_END] for b in range(256)])
+        ranks: dict[tuple[int, int], tuple[int, int]] = {}
+        for rank, m in enumerate(merges):
+            a, b = m if isinstance(m, list) else m.split(" ")
+            ranks[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
+        table = np.array([(a << 32 | b, rank, made) for (a, b), (rank, made) in ranks.items()], np.int64).reshape(-1, 3)
+        self.pairs, self.ranks, made = table[np.argsort(table[:, 0])].T.copy()
+        self.none = len(merges)
+        self.made = np.zeros(self.none + 1, np.int64)
+        self.made[self.ranks] = made
+        # First merge that uses a token: all places of a pair may be merged at once if none comes before it.
+        used = np.full(max(self.ids.values()) + 1, self.none)
+        for half in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+            np.minimum.at(used, half, self.ranks)
+        self.at_once = used[self.made] > np.arange(self.none + 1)
 
     def words(self, text: str) -> list[str]:
         """Words of a text in order; special tokens stand as they are."""
@@ -78,26 +99,53 @@ class Vocabulary:
     def words_of_plain(text: str) -> list[str]:
         return WORDS.findall(lower(text if text.isascii() else unicodedata.normalize("NFC", text)))
 
-    def merge(self, word: str) -> list[str]:
-        """Tokens of one word: the pair that was merged first in the vocabulary is merged first here."""
-        if word in self.special:
-            return [word]
-        parts = [SIGNS[b] for b in word.encode("utf-8", "replace")]
-        parts[-1] += WORD_END
-        ranks, none = self.ranks, len(self.ranks)
-        order = [ranks.get(pair, none) for pair in zip(parts, parts[1:], strict=False)]
-        while order:
-            rank = min(order)
-            if rank == none:
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids, ``none`` for pairs that stay apart."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.ranks[at], self.none)
+
+    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """Token ids of words. The pair that comes first in the vocabulary's merges is merged first, from the left."""
+        found: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+        if not words or not len(self.pairs):
+            return [np.append(self.first[np.frombuffer(w[:-1], np.uint8)], self.last[w[-1]]) for w in words]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(sizes) - 1
+        ids = self.first[data]
+        ids[ends] = self.last[data[ends]]
+        word = np.repeat(np.arange(len(words)), sizes)
+        rank = np.full(len(ids), self.none)
+        inner = np.flatnonzero(word[:-1] == word[1:])
+        rank[inner] = self._rank(ids[inner], ids[inner + 1])
+        while len(ids):
+            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            counts = np.diff(np.append(starts, len(ids)))
+            best = np.minimum.reduceat(rank, starts)
+            whole = best == self.none
+            for w, start, n in zip(word[starts[whole]].tolist(), starts[whole].tolist(), counts[whole].tolist(), strict=True):
+                found[w] = ids[start:start + n]
+            live = np.repeat(~whole, counts)
+            ids, word, rank, best = ids[live], word[live], rank[live], np.repeat(best, counts)[live]
+            at = np.flatnonzero(rank == best)
+            if not len(at):
                 break
-            i = order.index(rank)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del order[i]
-            if i:
-                order[i - 1] = ranks.get((parts[i - 1], parts[i]), none)
-            if i < len(order):
-                order[i] = ranks.get((parts[i], parts[i + 1]), none)
-        return parts
+            new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (word[at[1:]] != word[at[:-1]])])
+            in_turn = np.arange(len(at)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+            leftmost = np.concatenate([[True], word[at[1:]] != word[at[:-1]]])
+            at = at[np.where(self.at_once[rank[at]], in_turn % 2 == 0, leftmost)]  # "aaa" holds one pair "aa", not two
+            ids[at] = self.made[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            at = at - np.searchsorted(at, at)  # one entry less for every merge before
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            near = np.concatenate([at, at[at > 0] - 1])
+            same = (near + 1 < len(ids)) & (word[near] == word[np.minimum(near + 1, len(ids) - 1)])
+            rank[near[~same]] = self.none
+            near = near[same]
+            rank[near] = self._rank(ids[near], ids[near + 1])
+        return found
 
 
 class Automaton:
@@ -189,14 +237,15 @@ class Automaton:
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int = LEXICON_WORDS) -> list[bytes]:
     """The ``most`` most frequent words of all texts, sorted."""
-    counts = word_counts(docs, lambda text: [w.encode("utf-8", "replace") for w in vocabulary.words(text.decode("utf-8", "replace"))])
+    counts = word_counts(docs, lambda text: vocabulary.words(text.decode("utf-8", "replace")))
     top = counts.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()
     return sorted(top["word"].to_pylist())
 
 
 def compile_lexicon(words: Iterable[bytes], vocabulary: Vocabulary) -> bytes:
     words = list(words)
-    return Automaton.build(words, [[vocabulary.ids[t] for t in vocabulary.merge(w.decode())] for w in words])
+    special = {name.encode(): [i] for name, i in vocabulary.special.items()}
+    return Automaton.build(words, [special.get(w) or ids.tolist() for w, ids in zip(words, vocabulary.merge(words), strict=True)])
 
 
 class Encoder:
@@ -205,6 +254,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Automaton) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.names = {i: token for token, i in vocabulary.ids.items()}
+        self.digits = {i: str(i) for i in self.names}
         self.ids: dict[str, str] = {}
         self.tokens: dict[str, str] = {}
 
@@ -214,21 +264,29 @@ class Encoder:
             self.ids.clear()
             self.tokens.clear()
         new = [w for w in words if w not in self.ids]
-        places = self.lexicon.find([w.encode("utf-8", "replace") for w in new]).tolist()
-        for word, place in zip(new, places, strict=True):
-            if place >= 0:
-                ids = self.lexicon.output(place).tolist()
-                tokens = [self.names[i] for i in ids]
-            else:
-                tokens = self.vocabulary.merge(word)
-                ids = [self.vocabulary.ids[t] for t in tokens]
-            self.ids[word], self.tokens[word] = " ".join(map(str, ids)), " ".join(tokens)
-
-    def encode(self, text: bytes | None) -> tuple[str, str]:
-        """Ids and tokens of a text, each joined by single blanks."""
-        words = self.vocabulary.words(text.decode("utf-8", "replace")) if text else []
-        self.learn(set(words).difference(self.ids))
-        return " ".join(map(self.ids.__getitem__, words)), " ".join(map(self.tokens.__getitem__, words))
+        encoded = [w.encode("utf-8", "replace") for w in new]
+        places = self.lexicon.find(encoded).tolist()
+        special = self.vocabulary.special
+        unknown = [i for i, place in enumerate(places) if place < 0 and new[i] not in special]
+        merged = dict(zip(unknown, self.vocabulary.merge([encoded[i] for i in unknown]), strict=True))
+        for i, (word, place) in enumerate(zip(new, places, strict=True)):
+            ids = (self.lexicon.output(place) if place >= 0 else merged[i]).tolist() if word not in special else [special[word]]
+            self.ids[word] = " ".join(map(self.digits.__getitem__, ids))
+            self.tokens[word] = " ".join(map(self.names.__getitem__, ids))
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[tuple[str, str]]:
+        """Ids and tokens of each text, both joined by single blanks."""
+        at = 0
+        while at < len(texts):
+            held, size = [], 0
+            while at < len(texts) and size < BYTES_AT_ONCE:
+                text = texts[at] or b""
+                held.append(self.vocabulary.words(text.decode("utf-8", "replace")))
+                size += len(text)
+                at += 1
+            self.learn(set().union(*held))
+            for words in held:
+                yield " ".join(map(self.ids.__getitem__, words)), " ".join(map(self.tokens.__getitem__, words))
 
 
 def encoding(docs: DataFrame, tokenizer: str, digests: bool = False) -> Column:
@@ -240,23 +298,24 @@ def encoding(docs: DataFrame, tokenizer: str, digests: bool = False) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(
         (tokenizer, compile_lexicon(frequent_words(docs, vocabulary), vocabulary)))
 
-    def start():
-        definition, lexicon = shared.value
-        encoder = Encoder(Vocabulary(definition), Automaton.mapped(lexicon))
+    kind = (struct(n_tokens=LONG, ids_sha256=T.StringType(), decoded_sha256=T.StringType()) if digests
+            else struct(ids=T.ArrayType(T.IntegerType()), decoded=T.StringType()))
 
-        def ids_and_text(text: bytes | None) -> tuple:
-            ids, decoded = encoder.encode(text)
-            return [int(i) for i in ids.split()], decoded
+    def ids_and_text(ids: str, decoded: str) -> tuple:
+        return [int(i) for i in ids.split()], decoded
 
-        def summary(text: bytes | None) -> tuple:
-            ids, decoded = encoder.encode(text)
-            return (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(),
-                    hashlib.sha256(decoded.encode()).hexdigest())
-        return summary if digests else ids_and_text
+    def summary(ids: str, decoded: str) -> tuple:
+        return (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
 
-    kind = (struct(n_tokens=LONG, ids_sha256=T.StringType(), decoded_sha256=T.StringType()) if digests
-            else struct(ids=T.ArrayType(T.IntegerType()), decoded=T.StringType()))
-    return per_text(start, kind)(docs["text"])
+    @F.arrow_udf(kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        definition, lexicon = shared.value
+        encoder = Encoder(Vocabulary(definition), Automaton.mapped(lexicon))
+        result = summary if digests else ids_and_text
+        for batch in batches:
+            texts = [t.as_buffer().to_pybytes() if t.is_valid else None for t in batch.cast(pa.large_binary())]
+            yield columns_of([result(*found) for found in encoder.encode(texts)], kind)
+    return run(docs["text"])
 
 
 def encoding_report(docs: DataFrame, tokenizer: str) -> DataFrame:

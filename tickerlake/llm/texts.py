@@ -78,7 +78,7 @@ def text_blocks(items: DataFrame, most_words: int) -> Iterator[list[tuple[object
 FLUSH_WORDS = 400_000
 
 
-def word_counts(docs: DataFrame, words_of: Callable[[bytes], list], group: Column | None = None) -> DataFrame:
+def word_counts(docs: DataFrame, words_of: Callable[[bytes], list[bytes] | list[str]], group: Column | None = None) -> DataFrame:
     """How often each word occurs in ``docs.text``: (grp, word, n), summed within tasks before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Counter] = {}
