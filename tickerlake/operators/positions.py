@@ -144,6 +144,12 @@ def _with_measures(trades: DataFrame) -> DataFrame:
         F.when(F.col("transaction_type") == "SELL", F.col("shares_traded")).otherwise(0).alias("sold"))
 
 
+def day_totals(trades: DataFrame) -> DataFrame:
+    """Shares gained, money spent on buys and received from sells per user, ticker and trade day."""
+    return _with_measures(trades).groupBy(*POSITION_KEYS, "transaction_date").agg(
+        *[F.sum(m).alias(m) for m in ("shares", "cost", "proceeds")])
+
+
 def running_book(trades: DataFrame) -> DataFrame:
     """Every staged trade with the user's running shares, cost basis and sell
     proceeds in its ticker, after the trade."""

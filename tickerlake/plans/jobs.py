@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators import history, incremental, lots, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
+from tickerlake.plans.pnl_mart import PnlMart
 from tickerlake.plans.warehouse import MARTS, STAGING, Warehouse
 from tickerlake.session import job_root, materialize, table_path
 from tickerlake import schemas
@@ -114,6 +115,30 @@ def realized_pnl_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.realized_pnl_fifo(staged_trades(spark, data_dir), staged_prices(spark, data_dir))
 
 
+def pnl_by_runs(spark: SparkSession, data_dir: str, run_ends: list[dt.date], root: str) -> DataFrame:
+    """Keep the profit and loss mart under ``root`` up to date over several runs.
+
+    Each run takes the loads after the run before, up to and including its own
+    UTC day; one more run takes the rest.
+    """
+    mart = PnlMart(spark, root)
+    prices, trades = loaded_prices(spark, data_dir), loaded_trades(spark, data_dir)
+    day = incremental.utc_day(F.col("_loaded_at"))
+    bounds = [None, *run_ends, None]
+    for run, (after, upto) in enumerate(zip(bounds, bounds[1:]), 1):
+        new = (F.lit(True) if after is None else day > F.lit(after)) & (F.lit(True) if upto is None else day <= F.lit(upto))
+        mart.apply(stage_trades(trades.where(new)), stage_prices(prices.where(new)), run)
+    return mart.read(len(bounds) - 1)
+
+
+RUN_ENDS = [dt.date(2024, 11, 30), dt.date(2024, 12, 30), dt.date(2024, 12, 31)]
+
+
+def maintain_user_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit and loss mart after a first build and three nightly updates, with the run that last changed each row."""
+    return pnl_by_runs(spark, data_dir, RUN_ENDS, job_root(spark, "maintain_user_pnl", data_dir))
+
+
 # -- monitors -------------------------------------------------------------------
 
 # Day the freshness monitors measure age against: the first business day after

@@ -1,6 +1,6 @@
-"""Tables that a stream keeps up to date batch by batch.
+"""Tables that a stream or a nightly job keeps up to date batch by batch.
 
-Each micro-batch adds the complete new rows of the keys it touched; readers take,
+Each batch adds the complete new rows of the keys it touched; readers take,
 for each key, the rows of the latest batch that has any. From time to time all
 current rows are merged into one folder, so the number of folders stays small.
 A batch that is run again after a stop writes the same folder anew.
@@ -33,28 +33,32 @@ class ChangeTable:
         folders = [f.getPath().getParent() for f in found]
         return {int(f.getName().split("=")[1]): f.toString() for f in folders}
 
-    def _current(self, before: int | None = None) -> DataFrame:
-        """Current rows with their batch; with ``before``, without merges from that batch on."""
-        merged = {n: p for n, p in self._complete("merged").items() if before is None or n < before}
+    def _current(self, before: int | None = None, merging: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Current rows with their batch, as ``read`` describes; ``merging`` leaves out merges from that batch on."""
+        merged = {n: p for n, p in self._complete("merged").items()
+                  if (before is None or n < before) and (merging is None or n < merging)}
         base = max(merged, default=-1)
-        paths = [p for n, p in self._complete("batch").items() if n > base]
+        paths = [p for n, p in self._complete("batch").items() if n > base and (before is None or n < before)]
         if merged:
             paths.append(merged[base])
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
         latest = F.max(BATCH).over(Window.partitionBy(*self.keys))
         return rows.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
 
-    def read(self) -> DataFrame:
-        """All current rows."""
-        return self._current().select(*self.columns)
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those from before a batch. ``among`` holds values of some key columns
+        and limits the result to them before anything is sorted."""
+        return self._current(before=before, among=among).select(*self.columns)
 
     def add(self, changed: DataFrame, batch: int) -> None:
         """Store the new rows of every key that ``batch`` touched."""
         self._write(changed.select(*self.columns, F.lit(batch).cast("long").alias(BATCH)), "batch", batch)
         if (batch + 1) % self.merge_every == 0:
-            self._write(self._current(before=batch), "merged", batch)
+            self._write(self._current(before=batch + 1, merging=batch), "merged", batch)
             self._clear(self._last_merge)
             self._last_merge = batch
 
