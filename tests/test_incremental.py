@@ -106,3 +106,14 @@ def test_schema_sync_follows_added_and_removed_columns(spark, tmp_path):
     stored = spark.read.parquet(path).drop(incremental.MONTH)
     assert sorted(stored.columns) == sorted(batch.columns)
     assert stored.count() == 7
+
+
+def test_a_stored_table_follows_a_changed_type(spark, tmp_path):
+    path = str(tmp_path / "stg")
+    incremental.run_incremental(spark, path, stage_prices(_raw(spark, BARS)), schemas.PRICE_KEYS, "price_date")
+    batch = stage_prices(_raw(spark, [("2024-02-08", "AAPL", "98.00", "2024-02-09")]))
+    batch = batch.withColumn("close_price", F.col("close_price").cast("decimal(18,4)"))
+    incremental.run_incremental(spark, path, batch, schemas.PRICE_KEYS, "price_date")
+    stored = spark.read.parquet(path)
+    assert dict(stored.dtypes)["close_price"] == "decimal(18,4)"
+    assert sum(r.close_price for r in stored.collect()) == sum(Decimal(b[2]) for b in BARS) + 98

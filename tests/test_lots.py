@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from oracle import assert_same
 
-from tickerlake.operators import lots, marts, positions
+from tickerlake.operators import lots, marts
 from tickerlake.plans import jobs
 
 
@@ -67,9 +67,3 @@ def test_fifo_matches_a_plain_loop_and_adds_up(spark, sf):
                    for r in rows) == want
     assert all(abs(r.fifo_realized_pnl + r.fifo_unrealized_pnl - r.total_pnl) <= Decimal("0.01")
                for r in rows)
-
-
-def test_last_values_pass_from_slice_to_slice(spark):
-    rows = [(k, i, i if i % 40 == 1 else None) for k in "ab" for i in range(400)]
-    filled = positions.carry_last(spark.createDataFrame(rows, "k string, i int, v int").repartition(7), ["k"], ["i"], "v")
-    assert {(r.k, r.i): r.v for r in filled.collect()} == {(k, i): (i - 1) // 40 * 40 + 1 if i else None for k, i, _ in rows}

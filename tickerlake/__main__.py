@@ -23,8 +23,7 @@ from pyspark.sql import SparkSession
 from tickerlake.plans import jobs
 
 # Helpers of the jobs module that are not jobs themselves.
-_NOT_JOBS = {"loaded_prices", "loaded_trades", "staged_prices", "staged_trades", "watchlist",
-             "replayed_prices", "replayed_trades"}
+_NOT_JOBS = {"loaded_prices", "loaded_trades", "staged_prices", "staged_trades", "watchlist"}
 
 
 # Jobs whose rows say whether they passed.

@@ -16,13 +16,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.operators import positions
-from tickerlake.operators.common import small_side
-
 MONTH = "month"
 
 
@@ -190,22 +188,31 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, keys: list[
     rewrite_months(spark, path, keyed_upsert(touched, updates, keys), date_col)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The staged table as it is stored; None before its first row."""
+    try:
+        return spark.read.parquet(path).drop(MONTH)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def run_incremental(spark: SparkSession, path: str, staged_batch: DataFrame, keys: list[str],
                     date_col: str, full_refresh: bool = False) -> None:
     """One nightly run of an incremental staged table.
 
     First run, empty table or ``full_refresh``: build everything. Otherwise
-    keep rows after the high-water mark, follow added and removed columns (a
-    column change rewrites the table in the batch's shape), and merge the
-    kept rows on ``keys``, rewriting only the months they touch.
+    keep rows after the high-water mark, follow added and removed columns and
+    changed types (any of them rewrites the table in the batch's shape), and
+    merge the kept rows on ``keys``, rewriting only the months they touch.
     """
-    current = read_staged(spark, path, staged_batch.schema)
-    if full_refresh or current.isEmpty():
+    stored = _stored(spark, path)
+    if full_refresh or stored is None or stored.isEmpty():
         write_staged(staged_batch, path, date_col)
         return
-    stored = spark.read.parquet(path).drop(MONTH)
     fresh = high_water_mark(staged_batch, stored, date_col, date_col)
-    if [f.name for f in stored.schema.fields] != staged_batch.columns:
+    if stored.dtypes != staged_batch.dtypes:
         scratch = _scratch(path)
         write_staged(schema_sync(stored, fresh, keys), scratch, date_col)
         write_staged(spark.read.parquet(scratch).drop(MONTH), path, date_col)

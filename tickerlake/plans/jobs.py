@@ -325,6 +325,10 @@ def account_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.account_equity(staged_trades(spark, data_dir), loaded_prices(spark, data_dir))
 
 
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_adjustments(loaded_prices(spark, data_dir))
+
+
 def backtest_ma_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backtest_ma_rule(staged_prices(spark, data_dir))
 
@@ -439,29 +443,29 @@ def _run_day(df: DataFrame) -> DataFrame:
     return df.withColumn("_run", incremental.utc_day(F.col("_loaded_at")))
 
 
-def replayed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged price table after every nightly incremental run, in order."""
-    staged = stage_prices(_run_day(loaded_prices(spark, data_dir)), carry=("_run",))
-    return incremental.replay_runs(staged, "_run", "price_date")
-
+def _stage_by_runs(spark: SparkSession, loaded: DataFrame, stage, path: str, keys: list[str], date_col: str) -> DataFrame:
+    """Store the staged table that all nightly runs but the last have left, and do the last run on it.
 
-def replayed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_trades(_run_day(loaded_trades(spark, data_dir)), carry=("_run",))
-    return incremental.replay_runs(staged, "_run", "transaction_date")
+    The earlier runs are worked out in one pass, as each only appends days after the table's latest date.
+    """
+    runs = _run_day(loaded)
+    last = runs.agg(F.max("_run")).first()[0]
+    earlier = incremental.replay_runs(stage(runs.where(F.col("_run") < F.lit(last)), carry=("_run",)), "_run", date_col)
+    incremental.write_staged(earlier, path, date_col)
+    batch = stage(runs.where(F.col("_run") == F.lit(last)))
+    incremental.run_incremental(spark, path, batch, keys, date_col)
+    return incremental.read_staged(spark, path, batch.schema)
 
 
 def stage_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the nightly incremental runs of the staged price table, store
-    the result month-partitioned, and return it."""
+    """The staged price table, stored by month, after the nightly runs over all loads."""
     path = f"{job_root(spark, 'stage_prices_incremental', data_dir)}/staging/stg_stock_prices"
-    incremental.write_staged(replayed_prices(spark, data_dir), path, "price_date")
-    return incremental.read_staged(spark, path, schemas.STAGED_PRICES)
+    return _stage_by_runs(spark, loaded_prices(spark, data_dir), stage_prices, path, schemas.PRICE_KEYS, "price_date")
 
 
 def stage_trades_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_root(spark, 'stage_trades_incremental', data_dir)}/staging/stg_portfolio_transactions"
-    incremental.write_staged(replayed_trades(spark, data_dir), path, "transaction_date")
-    return incremental.read_staged(spark, path, schemas.STAGED_TRADES)
+    return _stage_by_runs(spark, loaded_trades(spark, data_dir), stage_trades, path, schemas.TRADE_KEYS, "transaction_date")
 
 
 def incremental_gap(spark: SparkSession, data_dir: str) -> DataFrame:
