@@ -39,11 +39,17 @@ from pyspark.sql import functions as F
 
 from tickerlake.session import materialize, work_root
 
+READ_BYTES = 16_000_000  # stored bytes that one task reads back
 BLOCK = 3000
 LEAST_SHARED = 100  # bytes of payload from which a copy is stored as a revisit
 ENTRY = "key string, file string, at long, size long"
 
 
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a folder, and the folder's path there. Arrow names S3 otherwise than Hadoop does."""
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if folder.startswith("s3a://") else folder)
+
+
 def url_key(url: str | None, record: str) -> str:
     """Sort key of a URL: host names from the top level down, then port, path and query, in one spelling."""
     try:
@@ -115,7 +121,7 @@ def revisits(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every page; returns where each lies: key, file, at, size."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder)
+        system, root = open_folder(folder)
         name = f"{root}/{uuid.uuid4().hex}.warc.gz"
         out, at = None, 0
         for batch in batches:
@@ -149,7 +155,7 @@ def entries(rows: list[tuple]) -> pa.RecordBatch:
 def write_index(records: DataFrame, folder: str) -> list[tuple[str, str]]:
     """Write the sorted index; returns its files in order as (first key, file)."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder)
+        system, root = open_folder(folder)
         name, out, at = f"{root}/{uuid.uuid4().hex}.index", None, 0
         directory: list[tuple[str, int, int]] = []
         for lines in blocks_of(batches):
@@ -189,7 +195,7 @@ class IndexReader:
     """Finds records by key, keeping the last block and the open files at hand."""
 
     def __init__(self, folder: str, files: list[tuple[str, str]]) -> None:
-        self.system, _ = FileSystem.from_uri(folder)
+        self.system, _ = open_folder(folder)
         self.files, self.first_keys = files, [key for key, _ in files]
         self.directory: tuple[str, list] = ("", [])
         self.block: tuple[tuple, dict] = ((), {})
@@ -223,7 +229,10 @@ class IndexReader:
 
 
 def look_up(keys: DataFrame, folder: str, files: list[tuple[str, str]]) -> DataFrame:
-    """The records whose index key is in ``keys.key``, read from the archives."""
+    """The records whose index key is in ``keys.key``, read from the archives.
+
+    Keys are short, but each leads to a whole page, so ``keys.size`` (stored bytes) sets the number of tasks.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, archive = IndexReader(folder, files), IndexReader(folder, files)
         for batch in batches:
@@ -233,7 +242,8 @@ def look_up(keys: DataFrame, folder: str, files: list[tuple[str, str]]) -> DataF
                 ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                 ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
-    return (keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    stored = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return (keys.select("key").distinct().repartitionByRange(stored // READ_BYTES + 1, "key").sortWithinPartitions("key")
             .mapInArrow(search, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
