@@ -24,6 +24,7 @@ from tickerlake.plans.warehouse import MARTS, STAGING, Warehouse
 from tickerlake.session import job_root, materialize, table_path
 from tickerlake import schemas
 from tickerlake.sources import feeds, files, messages
+from tickerlake.streaming import deliveries
 from tickerlake.streaming import ingest as stream_ingest
 from tickerlake.streaming import monitors as stream_monitors
 from tickerlake.streaming import portfolio
@@ -625,6 +626,17 @@ def stream_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_monitors.read_price_anomalies(spark, out)
 
 
+def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message of both topics once, without copies sent again within 30 days."""
+    found = []
+    for feed in (messages.PRICES, messages.TRADES):
+        paths = _stream_paths(spark, data_dir, feed, "stream_first_deliveries")
+        source = stream_ingest.message_stream(spark, table_path(data_dir, _TOPICS[feed.name]))
+        stream_ingest.drain(deliveries.start_first_deliveries(source, feed, paths))
+        found.append(deliveries.read_deliveries(spark, paths))
+    return found[0].unionByName(found[1])
+
+
 def live_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's holdings at the latest close, after both topics are consumed to their end.
 

@@ -57,6 +57,7 @@ TRADES = Feed(
 class Decoded:
     rows: DataFrame
     rejects: DataFrame
+    accepted: DataFrame
 
 
 def _typed_columns(feed: Feed, parsed: Column) -> dict[str, Column]:
@@ -93,7 +94,8 @@ def _reason(feed: Feed, keys: Column, parsed: Column, typed: dict[str, Column])
 
 def decode(messages: DataFrame, feed: Feed) -> Decoded:
     """Typed raw rows for accepted messages; ``(feed, partition, offset,
-    value, reason)`` for rejected ones. Re-sent copies stay separate rows."""
+    value, reason)`` for rejected ones; ``accepted`` has the accepted messages
+    as they were sent. Re-sent copies stay separate rows."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in feed.keys])
     text = F.col("_text")
     # Parsed in a generator, so that no later filter is moved below the parse and repeats it. Only a text with
@@ -101,17 +103,18 @@ def decode(messages: DataFrame, feed: Feed) -> Decoded:
     one = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
            & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1))
     parsed = F.struct(F.when(one, F.json_object_keys(text)).alias("_keys"), F.from_json(text, schema).alias("_m"))
-    staged = messages.select("partition", "offset", F.col("value").alias("_text")).select(
-        "partition", "offset", "_text", F.inline(F.array(parsed)))
+    place = [c for c in ("partition", "offset", "ts") if c in messages.columns]
+    staged = messages.select(*place, F.col("value").alias("_text")).select(*place, "_text", F.inline(F.array(parsed)))
     typed = _typed_columns(feed, F.col("_m"))
     reason = _reason(feed, F.col("_keys"), F.col("_m"), typed)
-    out = staged.select("partition", "offset", "_text", *[c.alias(k) for k, c in typed.items()],
+    out = staged.select(*place, "_text", *[c.alias(k) for k, c in typed.items()],
                         reason.alias("_reason"))
     rows = out.where(F.col("_reason").isNull()).select("partition", "offset", *feed.keys)
     rejects = out.where(F.col("_reason").isNotNull()).select(
         F.lit(feed.name).alias("feed"), "partition", "offset", F.col("_text").alias("value"),
         F.col("_reason").alias("reason"))
-    return Decoded(rows, rejects)
+    accepted = out.where(F.col("_reason").isNull()).select(*place, F.col("_text").alias("value"))
+    return Decoded(rows, rejects, accepted)
 
 
 def encode(rows: DataFrame, feed: Feed) -> DataFrame:
