@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import history, incremental, lots, marts, monitors, positions, quality, signals
+from tickerlake.operators import activity, history, incremental, lots, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.pnl_mart import PnlMart
@@ -290,6 +290,12 @@ def approx_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
                            distinct_tickers=quality.estimated_distinct("ticker"))
 
 
+def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different accounts and tickers traded in the day, week, month and year up to every trade day."""
+    summaries = _store(spark, data_dir, MARTS, "daily_activity", activity.daily_activity(staged_trades(spark, data_dir)))
+    return activity.active_accounts(summaries)
+
+
 # -- signals ------------------------------------------------------------------------
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
