@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import activity, history, incremental, lots, marts, monitors, positions, quality, signals
+from tickerlake.operators import activity, drift, history, incremental, lots, marts, monitors, positions, quality, signals
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.pnl_mart import PnlMart
@@ -296,6 +296,13 @@ def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_accounts(summaries)
 
 
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every nightly load of both feeds judged by value bounds learnt from all earlier loads."""
+    values = drift.load_values(loaded_prices(spark, data_dir), "prices").unionByName(
+        drift.load_values(loaded_trades(spark, data_dir), "trades"))
+    return drift.load_drift(values, _store(spark, data_dir, STAGING, "load_summaries", drift.load_summaries(values)))
+
+
 # -- signals ------------------------------------------------------------------------
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
