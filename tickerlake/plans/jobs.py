@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import activity, drift, history, incremental, lots, marts, monitors, positions, quality, signals
+from tickerlake.operators import (activity, drift, history, incremental, lots, marts, monitors, positions, quality, repair,
+                                  restatements, risk, signals)
 from tickerlake.operators.staging import stage_prices, stage_trades
 from tickerlake.plans import batch
 from tickerlake.plans.pnl_mart import PnlMart
@@ -74,6 +75,13 @@ def stg_portfolio_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir, STAGING, "stg_portfolio_transactions", staged_trades(spark, data_dir))
 
 
+def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired trades, stored as a table; unusable rows are stored beside it, each with its reason."""
+    rows = repair.respelled(loaded_trades(spark, data_dir))
+    _store(spark, data_dir, STAGING, "quarantined_trades", repair.quarantined(rows))
+    return _store(spark, data_dir, STAGING, "clean_trades", repair.clean_trades(rows))
+
+
 # -- positions ------------------------------------------------------------------
 
 def running_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +351,14 @@ def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_adjustments(loaded_prices(spark, data_dir))
 
 
+def value_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.value_restatements(loaded_trades(spark, data_dir), loaded_prices(spark, data_dir))
+
+
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.portfolio_risk(staged_trades(spark, data_dir), loaded_prices(spark, data_dir))
+
+
 def backtest_ma_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backtest_ma_rule(staged_prices(spark, data_dir))
 
