@@ -129,6 +129,21 @@ def test_nearest_vectors_match_all_pairs(spark):
     assert topk.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_tree_leaves_most_pairs_of_clustered_vectors_out():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(60, 32))
+    data = np.floor(256 * (centres[rng.integers(0, 60, 6000)] + 0.1 * rng.normal(size=(6000, 32))))
+    ids = np.arange(6000)
+    search = topk.Search(ids[::20], data[::20], 5)
+    for part in (slice(0, 3500), slice(3500, 6000)):
+        search.add(ids[part], data[part])
+    scores = data[::20] @ data.T
+    scores[np.arange(300), ids[::20]] = -np.inf
+    want = {(q * 20, int(i), int(scores[q, i])) for q in range(300) for i in np.lexsort((ids, -scores[q]))[:5]}
+    assert set(search.results()) == want
+    assert search.compared < scores.size / 4
+
+
 def test_repeated_query_rows_return_one_ranking(spark):
     rows = [(0, [1.0, 2.0])] * 3 + [(i, [float(i), 1.0]) for i in range(1, 9)]
     got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.expr("vec_id = 0")).collect()

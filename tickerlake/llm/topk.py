@@ -3,11 +3,13 @@
 Queries and data are each arranged in a cover tree: a node has a centre and the
 radius that covers all vectors below it. For a pair of nodes the inner products
 are at most ``c*x + |c|*r_x + |x|*r_c + r_c*r_x``. A pair is dropped when that
-lies below the worst kth score found so far by any query of the group.
+lies below the worst kth score found so far by any query of the group. Each
+group of queries hands the data nodes that are left on to its parts, so one
+numpy step judges many pairs.
 
-Each task arranges its own rows and returns its k best for every query; a
-window over those few rows picks the final ones. Queries go out in blocks of at
-most ``QUERY_BLOCK``, so what is broadcast is bounded.
+Queries and data are dealt into blocks of bounded size, and each pair of blocks
+is searched by itself on an executor; a window over the k best of every data
+block picks the final ones.
 
 Components become ``floor(256 * x)``, and all scores are exact integers. Defined
 cases: vectors that are null, or hold a null or a component that isn't finite,
@@ -19,8 +21,7 @@ beyond 64 bits is set to the nearest 64-bit number.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,92 +29,161 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 20_000
-DATA_BLOCK = 50_000
-LEAF = 128
-CENTRES = 8
+DATA_BLOCK = 10_000
+MOST_TASKS = 10_000  # beyond it, a task searches several pairs of blocks, one after the other
+LEAF, QUERY_LEAF = 8, 32  # most vectors of a node without parts, unless they are equal
+CENTRES, TRIED = 8, 64  # parts of a node, and the vectors among which their centres are looked for
+FIRST_LEAVES = 16  # compared first, to learn what a good score is
+AT_ONCE = 512  # leaves compared in one step
 EXACT = float(1 << 53)
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
 
 @dataclass
-class Node:
-    """Part of a cover tree over rows of ``points``."""
-
-    rows: np.ndarray
+class Tree:
+    """Cover tree. Node i holds the vectors ``order[start[i]:end[i]]``; its parts are the nodes from ``first[i]`` to ``last[i]``."""
+
+    order: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     centre: np.ndarray
-    radius: float
-    length: float
-    children: list[Node] = field(default_factory=list)
-    worst: float = -np.inf  # of a group of queries: its worst kth score so far
-
-
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """Tree in which each node's children are centred far from each other and cover its vectors."""
-    rows = np.arange(len(points)) if rows is None else rows
-    own = points[rows]
-    centre = own.mean(axis=0)
-    away = np.sqrt(((own - centre) ** 2).sum(axis=1))
-    node = Node(rows, centre, float(away.max(initial=0)) * (1 + 1e-9) + 1e-6, float(np.sqrt(centre @ centre)))
-    if len(rows) > LEAF and away.max() > 0:
-        nearest, place = np.full(len(rows), np.inf), np.zeros(len(rows), int)
-        far = int(away.argmax())
-        for k in range(CENTRES):  # the next centre is the vector farthest from all centres so far
-            gap = ((own - own[far]) ** 2).sum(axis=1)
-            closer = gap < nearest
-            nearest[closer], place[closer] = gap[closer], k
-            far = int(nearest.argmax())
-            if nearest[far] == 0:
-                break
-        node.children = [cover_tree(points, rows[place == k]) for k in np.unique(place)]
-    elif len(rows) > LEAF:  # equal vectors
-        node.children = [Node(rows[i:i + LEAF], centre, node.radius, node.length) for i in range(0, len(rows), LEAF)]
-    return node
+    radius: np.ndarray
+    length: np.ndarray
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.first == self.last)
+
+
+def parts_of(own: np.ndarray, away: np.ndarray, most: int) -> np.ndarray:
+    """Part of each vector of a node: that of the nearest of a few centres which lie far from each other."""
+    tried = own[::-(-len(own) // TRIED)]
+    chosen, gap = [0], ((tried - tried[0]) ** 2).sum(axis=1)
+    while len(chosen) < most and gap.max() > 0:
+        chosen.append(int(gap.argmax()))
+        gap = np.minimum(gap, ((tried - tried[chosen[-1]]) ** 2).sum(axis=1))
+    centres = tried[chosen]
+    part = ((centres ** 2).sum(axis=1) - 2 * (own @ centres.T)).argmin(axis=1)
+    if (part == part[0]).all():  # the inner half and the outer half
+        part = np.argsort(np.argsort(away, kind="stable")) * 2 // len(own)
+    return part
+
+
+def cover_tree(points: np.ndarray, leaf: int = LEAF) -> Tree:
+    order, spans, parts, shapes = np.arange(len(points)), [(0, len(points))], [], []
+    for start, end in spans:  # grows while nodes are divided
+        own = points[order[start:end]]
+        centre = own.mean(axis=0)
+        away = np.sqrt(((own - centre) ** 2).sum(axis=1))
+        radius = float(away.max(initial=0))
+        shapes.append((centre, radius * (1 + 1e-9) + 1e-6, np.sqrt(centre @ centre)))
+        first = len(spans)
+        if len(own) > leaf and (own != own[0]).any():
+            part = parts_of(own, away, min(CENTRES, -(-len(own) // leaf)))
+            turn = np.argsort(part, kind="stable")
+            order[start:end] = order[start:end][turn]
+            cuts = (start + 1 + np.flatnonzero(np.diff(part[turn]))).tolist()
+            spans += zip([start, *cuts], [*cuts, end], strict=True)
+        parts.append((first, len(spans)))
+    return Tree(order, *np.array(spans).T, *np.array(parts).T, *map(np.array, zip(*shapes, strict=True)))
+
+
+def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each start to before its end, one range after the other."""
+    sizes = end - start
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
 
 
 class Search:
     """The k best data rows for each query of one vector length, kept over several blocks of data."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
-        self.ids, self.vectors, self.k = ids, vectors, k
-        self.tree = cover_tree(vectors)
+        self.tree, self.k = cover_tree(vectors, QUERY_LEAF), k
+        self.ids, self.vectors = ids[self.tree.order], vectors[self.tree.order]
+        self.lengths = np.sqrt((self.vectors ** 2).sum(axis=1))
         self.score = np.full((len(ids), k), -np.inf)
         self.found = np.full((len(ids), k), MOST)
+        self.enough = np.full(len(ids), -np.inf)  # a score that k data rows are known to reach
+        self.compared = 0  # pairs of vectors
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        if len(ids):
-            self.data_ids, self.data = ids, vectors
-            self.walk(self.tree, cover_tree(vectors))
-
-    def most(self, q: Node, x: Node) -> float:
-        reach = q.length * x.radius + x.length * q.radius + q.radius * x.radius
-        return float(q.centre @ x.centre + reach) * (1 + 1e-12) + 1e-3 + 1e-9 * q.length * x.length
-
-    def walk(self, q: Node, x: Node) -> None:
-        if self.most(q, x) < q.worst:
-            return
-        if x.children and (x.radius >= q.radius or not q.children):
-            for _, _, child in sorted((-self.most(q, c), i, c) for i, c in enumerate(x.children)):
-                self.walk(q, child)
-        elif q.children:
-            for child in q.children:
-                self.walk(child, x)
-            q.worst = min(c.worst for c in q.children)
-        else:
-            self.compare(q, x)
-
-    def compare(self, q: Node, x: Node) -> None:
-        scores = self.vectors[q.rows] @ self.data[x.rows].T
-        ids = self.data_ids[x.rows]
-        scores[self.ids[q.rows][:, None] == ids[None, :]] = -np.inf
-        better = np.flatnonzero((scores >= self.score[q.rows][:, -1:]).any(axis=1) & np.isfinite(scores).any(axis=1))
-        if len(better):
-            rows = q.rows[better]
-            every = np.concatenate([self.score[rows], scores[better]], axis=1)
-            names = np.concatenate([self.found[rows], np.broadcast_to(ids, (len(better), len(ids)))], axis=1)
-            order = np.lexsort((names, -every), axis=1)[:, :self.k]
-            self.score[rows] = np.take_along_axis(every, order, 1)
-            self.found[rows] = np.take_along_axis(names, order, 1)
-        q.worst = float(self.score[q.rows, -1].min())
+        if len(ids) and len(self.ids):
+            self.data_tree = cover_tree(vectors)
+            self.data_ids, self.data = ids[self.data_tree.order], vectors[self.data_tree.order]
+            self.first_look()
+            self.walk(0, np.zeros(1, int))
+
+    def first_look(self) -> None:
+        """Set ``enough`` from the leaves whose centres suit each group of queries best."""
+        x, leaves = self.data_tree, self.data_tree.leaves
+        for q in self.tree.leaves.tolist():
+            fit = x.centre[leaves] @ self.tree.centre[q]
+            best = leaves[np.argpartition(-fit, FIRST_LEAVES)[:FIRST_LEAVES]] if len(leaves) > FIRST_LEAVES else leaves
+            rows = slice(self.tree.start[q], self.tree.end[q])
+            scores, _ = self.scores(rows, best)
+            if scores.shape[1] >= self.k:
+                self.enough[rows] = np.maximum(self.enough[rows], np.partition(scores, -self.k, axis=1)[:, -self.k])
+
+    def scores(self, rows: slice, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of some queries with all vectors of some leaves, and the vectors' ids."""
+        held = ranges(self.data_tree.start[leaves], self.data_tree.end[leaves])
+        scores, ids = self.vectors[rows] @ self.data[held].T, self.data_ids[held]
+        self.compared += scores.size
+        scores[self.ids[rows][:, None] == ids] = -np.inf
+        return scores, ids
+
+    def limit(self, rows: slice) -> np.ndarray:
+        """What a score must reach to matter to each query."""
+        return np.maximum(self.score[rows, -1], self.enough[rows])
+
+    def walk(self, q: int, nodes: np.ndarray) -> None:
+        """Search some data nodes for all queries of node ``q``."""
+        own, x = self.tree, self.data_tree
+        rows, leaf = slice(own.start[q], own.end[q]), own.first[q] == own.last[q]
+        done = []
+        while len(nodes):
+            reach = own.length[q] * x.radius[nodes] + x.length[nodes] * own.radius[q] + own.radius[q] * x.radius[nodes]
+            most = (x.centre[nodes] @ own.centre[q] + reach) * (1 + 1e-12) + 1e-3 + 1e-9 * own.length[q] * x.length[nodes]
+            nodes = nodes[most >= self.limit(rows).min()]
+            divide = (x.first[nodes] < x.last[nodes]) & (leaf | (x.radius[nodes] >= own.radius[q]))
+            done.append(nodes[~divide])
+            nodes = ranges(x.first[nodes[divide]], x.last[nodes[divide]])
+        nodes = np.concatenate(done)
+        if leaf:
+            self.compare(rows, nodes)
+        elif len(nodes):
+            for part in range(own.first[q], own.last[q]):
+                self.walk(part, nodes)
+
+    def compare(self, rows: slice, leaves: np.ndarray) -> None:
+        """Compare a few queries with those leaves that any of them still needs, the most promising first."""
+        x = self.data_tree
+        most = self.vectors[rows] @ x.centre[leaves].T + self.lengths[rows, None] * x.radius[leaves]
+        most += 1e-3 + 1e-9 * self.lengths[rows, None] * (x.length[leaves] + x.radius[leaves])
+        turn = np.argsort(-(most - np.maximum(self.limit(rows), -EXACT)[:, None]).max(axis=0), kind="stable")
+        leaves, most, size = leaves[turn], most[:, turn], FIRST_LEAVES
+        while len(leaves):
+            needed = (most >= self.limit(rows)[:, None]).any(axis=0)
+            leaves, most = leaves[needed], most[:, needed]
+            if len(leaves):
+                self.keep_best(rows, *self.scores(rows, leaves[:size]))
+            leaves, most, size = leaves[size:], most[:, size:], AT_ONCE
+
+    def keep_best(self, rows: slice, scores: np.ndarray, ids: np.ndarray) -> None:
+        last, name = self.score[rows, -1:], self.found[rows, -1:]
+        better = (scores > last) | ((scores == last) & (ids < name))
+        who, which = np.nonzero(better & (scores >= self.enough[rows, None]) & np.isfinite(scores))
+        if len(who):
+            hit = np.unique(who)
+            at = rows.start + hit
+            every = np.concatenate([scores[who, which], self.score[at].ravel()])
+            names = np.concatenate([ids[which], self.found[at].ravel()])
+            who = np.concatenate([who, np.repeat(hit, self.k)])
+            order = np.lexsort((names, -every, who))
+            best = order[np.searchsorted(who[order], hit)[:, None] + np.arange(self.k)]
+            self.score[at], self.found[at] = every[best], names[best]
 
     def results(self) -> Iterator[tuple[int, int, int]]:
         for i, k in zip(*np.nonzero(np.isfinite(self.score)), strict=True):
@@ -166,58 +236,40 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     with one id but different vectors share one ranking.
     """
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
-    rows = vectors.select(columns)
-    queries = vectors.where(is_query).select(columns).distinct()
-    schema = "query_id long, vec_id long, score long"
-    parts = [rows.mapInArrow(searcher(vectors, block, k), schema) for block in blocks_of(queries)]
-    if not parts:
-        parts = [vectors.sparkSession.createDataFrame([], schema)]
+    usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
+    rows, queries = vectors.where(usable).select(columns), vectors.where(usable & is_query).select(columns).distinct()
+    n_queries, n_rows = (max(-(-df.count() // size), 1) for df, size in ((queries, QUERY_BLOCK), (rows, DATA_BLOCK)))
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Rows with the number of their own block, once for each block of the other side."""
+        pairs = df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+        return pairs.repartition(min(n_queries * n_rows, MOST_TASKS), "query_block", "row_block")
+
+    pair = ["query_block", "row_block"]
+    found = (dealt(queries, "query_block", n_queries, "row_block", n_rows).groupBy(*pair)
+             .cogroup(dealt(rows, "row_block", n_rows, "query_block", n_queries).groupBy(*pair))
+             .applyInArrow(searcher(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.unionAll, parts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def blocks_of(queries: DataFrame) -> Iterator[pa.Table]:
-    """The queries in blocks of bounded size, one after the other."""
-    count = queries.count()
-    n = -(-count // QUERY_BLOCK)
-    for i in range(n):
-        yield queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n)) == i).toArrow()
-
-
-def searcher(vectors: DataFrame, queries: pa.Table, k: int):
-    """Function for ``mapInArrow`` that finds the k best rows of a task for each query."""
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        by_length(queries["vec_id"].combine_chunks(), queries["embedding"].combine_chunks()))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches: dict[tuple[int, bool], Search] = {}
-        size = {n: np.abs(v).max(initial=0) for n, (_, v) in shared.value.items()}
-        for block in joined(batches):
-            for n, (ids, data) in by_length(block["vec_id"].combine_chunks(), block["embedding"].combine_chunks()).items():
-                if n not in shared.value:
-                    continue
-                small = np.abs(data).max(axis=1, initial=0) * max(size[n], 1) * max(n, 1) < EXACT
-                for kind, rows in ((Search, small), (ExactSearch, ~small)):
-                    if rows.any() and len(shared.value[n][0]):
-                        key = n, kind is Search
-                        if key not in searches:
-                            searches[key] = kind(*shared.value[n], k)
-                        searches[key].add(ids[rows], data[rows])
-        found = [r for s in searches.values() for r in s.results()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ((), (), ()))],
-                                         names=["query_id", "vec_id", "score"])
+def searcher(k: int):
+    """Function for ``applyInArrow`` that finds the k best rows of a block for each query of another."""
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        asked, held = (by_length(t["vec_id"].combine_chunks(), t["embedding"].combine_chunks()) for t in (queries, rows))
+        found: list[tuple[int, int, int]] = []
+        for n in asked.keys() & held.keys():
+            (own_ids, own), (ids, data) = asked[n], held[n]
+            largest = max(np.abs(own).max(initial=0), 1) * max(n, 1)
+            small = np.abs(data).max(axis=1, initial=0) * largest < EXACT
+            for kind, part in ((Search, small), (ExactSearch, ~small)):
+                if part.any() and len(own):
+                    one = kind(own_ids, own, k)
+                    one.add(ids[part], data[part])
+                    found += one.results()
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ((), (), ()))],
+                        names=["query_id", "vec_id", "score"])
 
     return search
-
-
-def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches put together to blocks of at least ``DATA_BLOCK`` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= DATA_BLOCK:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
