@@ -135,6 +135,16 @@ def test_fingerprints_and_groups_match_all_pairs(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(smallest.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Repeated ids, missing ids, and two texts that share an id of which one is a copy."""
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(str(rng.randint(0, 999)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, a), (None, d), (None, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, _row int"))
+    assert kept.columns == ["doc_id", "text", "_row"]
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (3, c), (0, d)])
+
+
 def test_index_finds_every_link_in_dense_runs():
     import numpy as np
 
@@ -178,6 +188,16 @@ def test_secrets_match_plain_scan(spark):
     assert masked.where("n_chars <> length(text)").count() == 0
 
 
+def test_spans_of_a_very_long_text():
+    """Two million signs full of made-up hex keys and notices: places are counted in one walk."""
+    text = ("é " + "dead" * 7 + "\n") * 60_000
+    spans = secrets.Scanner(secrets.RULES).scan([text.encode()])[0]
+    assert [s for s in spans if s[0] == "hex"] == [("hex", i * 31 + 2, i * 31 + 30) for i in range(60_000)]
+    notice = "é Licensed under CC BY-NC 4.0.\n\n"
+    found = licences.licences_in((notice * 20_000).encode())
+    assert len(found) == 20_000 and found[-1][2] == len(notice) * 20_000 - 2
+
+
 def test_private_keys_in_json_code_and_with_headers():
     """The keys are made up for the test; none is real."""
     begin, end, lines = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIE" + "aB3+" * 15, "+/Zz" * 16, "Qk1=="]
@@ -221,6 +241,16 @@ def test_numbered_conditions_belong_to_their_licence():
     assert [f[0] for f in licences.licences_in(text.partition("3. ")[0].encode())] == ["BSD-2-Clause"]
 
 
+@pytest.mark.parametrize("names", [
+    "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.",
+    "The name of the author may not be used to endorse or promote products derived from this software without specific prior written "
+    "permission."])
+def test_other_wordings_of_the_third_condition(names):
+    text = f"{licences.SENTENCES['bsd-redistribution']}\n\n1. Keep the notice.\n2. Keep the disclaimer.\n3. {names}\n"
+    assert [f[0] for f in licences.licences_in(text.encode())] == ["BSD-3-Clause"]
+
+
 @pytest.mark.parametrize(("text", "stated"), [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
     ("All rights reserved.", [licences.RESERVED]),

@@ -22,12 +22,13 @@ gives two rows; documents without one give none; list numbers are no sentences.
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.texts import LONG, per_text, struct
+from tickerlake.llm.texts import LONG, code_points, per_text, struct
 
 RESERVED = "all-rights-reserved"
 MOST_BETWEEN = 2  # other sentences between a title or notice and what belongs to it
@@ -160,12 +161,12 @@ _UNDER = re.compile(
     rb"|modify it|used?|governed|subject)(?: to you| freely| publicly| only)? (?:under|(?<=subject )to|(?<=ed )by) "
     rb"|spdx licen[sc]e identifier |^licen[sc]e (?:is )?(?:osi approved )?|http (?:www )?(?=creativecommons org ))"
     rb"(?:(?:the|a|an|either|both|terms|and|conditions|of|version (?P<major>\d)(?: (?P<minor>\d))?) )*")
-_NAMES_BSD = re.compile(rb"neither the names? of .* may be used to endorse or promote products derived from this software without specific "
+_NAMES_BSD = re.compile(rb"(?:neither the names? of .* may|the names? of .* may not) be used to endorse or promote products derived from this software without specific "
                         rb"prior written permission$")
 
 #: A sentence ends at a stop or colon before white space, or at an empty line; single line breaks may fall inside it.
-#: "v. 2.0", "License: MIT" and "free software: you can" go on.
-_END = r"(?:(?<![\s(][vV])[.!?](?=\s|$)|(?<!icense)(?<!ICENSE)(?<!dentifier)(?<!:):(?=\s|$)(?!\s+you can)|\n\s*\n)"
+#: "v. 2.0", "Some Name Inc. nor", "License: MIT" and "free software: you can" go on.
+_END = r"(?:(?<![\s(][vV])[.!?](?=\s|$)(?!\s+nor\s)|(?<!icense)(?<!ICENSE)(?<!dentifier)(?<!:):(?=\s|$)(?!\s+you can)|\n\s*\n)"
 _SENTENCE = re.compile(rf"\S[^.:!?\n]*+(?:(?!{_END})[.:!?\n][^.:!?\n]*+)*+{_END}?".encode())
 _LETTERS = bytes(b if b > 127 or b == 43 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 _NUMBER = re.compile(rb"(?:\d{1,2}|[a-z]|[ivx]+)?$")
@@ -206,7 +207,7 @@ def meaning(words: bytes) -> list[str]:
         return [KNOWN[words]]
     if words.endswith(b"all rights reserved"):
         return [RESERVED]
-    if words.startswith(b"neither the name") and _NAMES_BSD.match(words):
+    if words.startswith((b"neither the name", b"the name")) and _NAMES_BSD.match(words):
         return ["bsd-names"]
     if not (b"licen" in words or b" under " in words or b"cc" in words or b"ed by " in words or b"subject to " in words):
         return []
@@ -281,8 +282,8 @@ def below_title(found: list[tuple[str, int, int, int]], i: int, licence: str) ->
         if n > first + LONGEST or (family == "Apache" and what.startswith(("title:GPL", "title:LGPL", "title:AGPL"))):
             break
         if family in ENDS.get(what, ()):
-            own = [k for k in range(j, len(found)) if found[k][1] <= n + APPENDIX
-                   and (k == j or found[k][0].startswith((f"under:{family}", f"title:{family}", family.lower())))]
+            own = [k for k in takewhile(lambda k: found[k][1] <= n + APPENDIX, range(j, len(found)))
+                   if k == j or found[k][0].startswith((f"under:{family}", f"title:{family}", family.lower()))]
             return licence, own[-1] + 1 - i
     for j in range(i + 1, len(found)):
         if found[j][1] > first + MOST_BETWEEN + 2:
@@ -310,11 +311,10 @@ def licences_in(text: bytes | None) -> list[tuple[str, int, int]]:
         if kind == RESERVED and not (i + 1 < len(found) and found[i + 1][0] in HEADS and found[i + 1][1] - found[i][1] <= 2):
             best = RESERVED, 1
         if best:
-            start, end = found[i][2], found[i + best[1] - 1][3]
-            before = len(text[:start].decode("utf-8", "replace"))
-            stated.append((best[0], before, before + len(text[start:end].decode("utf-8", "replace"))))
+            stated.append((best[0], found[i][2], found[i + best[1] - 1][3]))
         i += best[1] if best else 1
-    return stated
+    at = code_points(text or b"", [place for _, start, end in stated for place in (start, end)])
+    return [(licence, at[start], at[end]) for licence, start, end in stated]
 
 
 def licence_scan(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.texts import LONG, struct
+from tickerlake.llm.texts import LONG, code_points, struct
 
 MOST_STRINGS = 64
 INDEXED_BYTES = 4 << 20  # texts are indexed in batches of about this size
@@ -169,13 +169,11 @@ class Scanner:
         for k, ((rule, compiled), able) in enumerate(zip(self.rules, self.candidates(texts), strict=True)):
             for i in able.tolist():
                 found[i] += [(a, k, b) for a, b in rule.spans(texts[i], compiled)]
-        return [[(self.rules[k][0].kind, points(text, a), points(text, b)) for a, k, b in sorted(spans)]
-                for text, spans in zip(texts, found, strict=True)]
-
-
-def points(text: bytes, at: int) -> int:
-    """Code points before a byte position."""
-    return len(text[:at].decode("utf-8", "replace"))
+        placed = []
+        for text, spans in zip(texts, found, strict=True):
+            at = code_points(text, [place for a, _, b in spans for place in (a, b)])
+            placed.append([(self.rules[k][0].kind, at[a], at[b]) for a, k, b in sorted(spans)])
+        return placed
 
 
 SPANS = T.ArrayType(struct(kind=T.StringType(), start=LONG, end=LONG))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,15 @@ def per_text(start: Callable[[], Callable[[bytes | None], tuple]], kind: T.Struc
     return run
 
 
+def code_points(text: bytes, places: Iterable[int]) -> dict[int, int]:
+    """Code points before each of some byte positions of a text, counted in one walk."""
+    found, last, n = {}, 0, 0
+    for at in sorted(set(places)):
+        n += len(text[last:at].decode("utf-8", "replace"))
+        found[at], last = n, at
+    return found
+
+
 def lower_words(text: bytes | None) -> list[bytes]:
     """Words of a text, A-Z in lower case; ``split`` on bytes cuts at ASCII white space only."""
     return text.lower().split() if text else []
