@@ -169,7 +169,7 @@ def links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Fingerprint and group of every document: doc_id, fp, component_id (the group's smallest doc_id)."""
+    """Fingerprint and group of every row: doc_id, fp, component_id (the group's smallest doc_id). Repeated rows stay."""
     hashed = per_text(lambda: lambda text: (fingerprint(text),), struct(fp=LONG))
     own = materialize(docs.select("doc_id", hashed("text")["fp"].alias("fp")))
     prints = materialize(own.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
@@ -188,6 +188,10 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id stay."""
-    gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, the one with the smallest id; of rows with equal ids any one, and one without an id only
+    where the group has no other. Rows get stored numbers first, so repeated and missing ids are told apart."""
+    number = "_row" + "_" * max(map(len, docs.columns))  # no column has this name
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    turn = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col(number).alias("number"))
+    gone = near_duplicates(rows.select(turn.alias("doc_id"), "text")).where("doc_id.number <> component_id.number")
+    return rows.join(gone.select(F.col("doc_id.number").alias(number)), number, "left_anti").select(docs.columns)
