@@ -80,6 +80,12 @@ def test_risk_matches_reference_sql(spark, sf):
         assert row[1:4] == pytest.approx(want[user][1:4], rel=1e-9, abs=1e-6)
 
 
+def test_risk_shuffles_only_the_largest_losses(spark):
+    plan = jobs.portfolio_risk(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("Generate inline(arrays_zip(")].split("Exchange")[-1]
+    assert "HashAggregate(keys=[_group" in after and "collect_list(loss" in after
+
+
 def test_risk_without_scenarios_is_null(spark):
     """Made-up feeds with one trading day, and with none."""
     trades = spark.createDataFrame([trade(2, "u", "ABCD", 3, "SELL", 3)], RAW_TRADES)
