@@ -1,12 +1,17 @@
 """Ordered work on an entity that is spread over many slices."""
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from oracle import assert_same
+from pyspark.sql import functions as F
 
-from tickerlake.operators import positions, signals
+from tickerlake import schemas
+from tickerlake.operators import lots, marts, positions, signals
+from tickerlake.plans import jobs
 
 
 @pytest.fixture
@@ -41,3 +46,23 @@ def test_moving_average_over_a_split_ticker(spark, many_slices, days, window):
     assert Counter(tuple(r) for r in signals.moving_average_exact(prices, window).collect()) == want
     slices = positions.sliced(prices, "ticker", "price_date").where("ticker = 'HOT'").select("_slice").distinct().count()
     assert slices > 2
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.running_position, positions.RUNNING_POSITION_SQL), (jobs.cash_ledger, signals.CASH_LEDGER_SQL),
+    (jobs.fct_daily_portfolio_value, marts.DAILY_PORTFOLIO_VALUE_REFERENCE_SQL), (jobs.realized_pnl_fifo, lots.REALIZED_PNL_FIFO_SQL),
+    (jobs.trade_rule_audit, signals.TRADE_RULE_AUDIT_SQL)])
+def test_small_and_large_accounts_together(spark, many_slices, monkeypatch, job, sql):
+    """Accounts that fit in a task are summed whole, the others in slices."""
+    monkeypatch.setattr(positions, "TASK_ROWS", 20)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert assert_same(job(spark, folder), sql, folder) > 0
+
+
+def test_what_a_task_sorts_does_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 500)
+    for n in (10_000, 40_000):
+        rows = spark.range(n).select((F.col("id") % (n // 20)).alias("k"), "id", F.lit(1).alias("one"))
+        summed = positions.running_totals(rows, ["k"], "id", [], ["one"])
+        assert summed.agg(F.max("running_one")).first()[0] == 20
+        assert max(r["count"] for r in summed.groupBy(F.spark_partition_id()).count().collect()) < 1_000
