@@ -66,3 +66,11 @@ def test_what_a_task_sorts_does_not_grow_with_the_table(spark, monkeypatch):
         summed = positions.running_totals(rows, ["k"], "id", [], ["one"])
         assert summed.agg(F.max("running_one")).first()[0] == 20
         assert max(r["count"] for r in summed.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+
+
+def test_trades_are_audited_after_one_shuffle(spark):
+    """Both running totals of a trade share the order of accounts that fit in a task."""
+    trades = spark.createDataFrame([], schemas.STAGED_TRADES)
+    audited = signals.trade_rule_audit(trades, spark.createDataFrame([], schemas.STAGED_PRICES))
+    plan = audited._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(user_id") == 1
