@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import incremental, marts
 from tickerlake.operators.staging import stage_prices, stage_trades
-from tickerlake.plans import jobs
+from tickerlake.plans import jobs, pnl_mart
 
 ENDS = [dt.date(2024, 10, 31), dt.date(2024, 12, 30)]
 
@@ -56,3 +56,12 @@ def test_a_late_sale_takes_rows_away_and_others_stay(spark, tmp_path):
         mart.apply(late, bars.limit(0), 2)
         assert sorted((r.user_id, r.value_date.day, r.shares_held, r.changed_in_run) for r in mart.read(2).collect()) == [
             ("u1", 5, 8, 2), ("u2", 3, 1, 1)]
+
+
+def test_the_first_run_stores_only_balances_bars_and_mart(spark, tmp_path, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    monkeypatch.setattr(pnl_mart, "materialize", None)
+    trades, prices = jobs.staged_trades(spark, folder), jobs.staged_prices(spark, folder)
+    mart = jobs.PnlMart(spark, str(tmp_path))
+    mart.apply(trades, prices, 1)
+    assert Counter(tuple(r)[:-1] for r in mart.read(1).collect()) == Counter(tuple(r) for r in marts.fct_user_pnl(trades, prices).collect())
