@@ -10,7 +10,7 @@ from oracle import assert_same
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import lots, marts, positions, signals
+from tickerlake.operators import lots, marts, positions, restatements, signals
 from tickerlake.plans import jobs
 
 
@@ -59,6 +59,17 @@ def test_small_and_large_accounts_together(spark, many_slices, monkeypatch, job,
     assert assert_same(job(spark, folder), sql, folder) > 0
 
 
+@pytest.mark.parametrize("job,sql", [
+    (jobs.mark_to_close, positions.MARK_TO_CLOSE_SQL), (jobs.fct_daily_portfolio_value, marts.DAILY_PORTFOLIO_VALUE_REFERENCE_SQL),
+    (jobs.value_restatements, restatements.VALUE_RESTATEMENTS_SQL)])
+def test_many_bars_and_busy_days(spark, monkeypatch, job, sql):
+    """Bars too many for a broadcast, and days on which a ticker has more trades than fit in a task."""
+    monkeypatch.setattr(positions, "TASK_ROWS", 10)
+    monkeypatch.setattr(positions, "FEW_BARS", 10)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert assert_same(job(spark, folder), sql, folder) > 0
+
+
 def test_what_a_task_sorts_does_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(positions, "TASK_ROWS", 500)
     for n in (10_000, 40_000):
@@ -74,3 +85,21 @@ def test_trades_are_audited_after_one_shuffle(spark):
     audited = signals.trade_rule_audit(trades, spark.createDataFrame([], schemas.STAGED_PRICES))
     plan = audited._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(user_id") == 1
+
+
+def test_what_a_task_values_does_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 500)
+    monkeypatch.setattr(positions, "FEW_BARS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for n in (10_000, 40_000):
+            day = F.date_add(F.lit(dt.date(2021, 1, 4)), (F.col("id") % 1_000).cast("int")).alias("transaction_date")
+            ticker = F.concat(F.lit("T"), F.col("id") % (n // 10)).alias("ticker")
+            trades = spark.range(n).select(ticker, day, F.col("id").cast("string").alias("user_id"), F.lit(2).alias("cumulative_shares"))
+            bars = trades.select("ticker", F.col("transaction_date").alias("price_date"),
+                                 F.lit(3).cast("decimal(10,2)").alias("close_price")).distinct()
+            valued = positions.mark_to_close(trades, bars, trades)
+            sizes = [r["count"] for r in valued.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == n and max(sizes) < 1_500
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
